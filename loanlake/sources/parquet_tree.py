@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMERIC_ORDER = ("tinyint", "smallint", "int", "bigint", "float", "double")
+from loanlake.sources.files import list_children
+
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 
 
 def optional_scan(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
@@ -17,7 +22,82 @@ def optional_scan(spark: SparkSession, path: str | None, schema: str) -> DataFra
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if getattr(err, "getCondition", lambda: None)() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or \
-                "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def widen(a: T.DataType, b: T.DataType) -> T.DataType:
+    """Common type of two column types: equal stays, mixed numbers become double, else string."""
+    if a == b:
+        return a
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    if isinstance(a, integral) and isinstance(b, integral):
+        return T.LongType()
+    if isinstance(a, NUMERIC_TYPES) and isinstance(b, NUMERIC_TYPES):
+        return T.DoubleType()
+    return T.StringType()
+
+
+def _leaf_dirs(spark: SparkSession, root: str) -> tuple[list[str], bool]:
+    """Partition folders (``k=v``) below root, and whether root itself holds Parquet files."""
+    leaves: list[str] = []
+    root_has_files = False
+    stack = [root]
+    while stack:
+        folder = stack.pop()
+        children = list_children(spark, folder)
+        has_files = any(not d and n.endswith(".parquet") and not n.startswith(("_", ".")) for _, n, d in children)
+        sub = [p for p, n, d in children if d and "=" in n and not n.startswith(("_", "."))]
+        if has_files:
+            if folder == root:
+                root_has_files = True
+            else:
+                leaves.append(folder)
+        stack.extend(sub)
+    return sorted(leaves), root_has_files
+
+
+def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every Parquet file below ``root`` as one table, aligned by column name.
+
+    Partitions are grouped by their stored schema (one footer read per
+    partition folder, done concurrently); each group is read once and cast to
+    the widened common schema, then the groups are unioned by name.  Partition
+    columns come from the folder names.  Finding no Parquet file is an error.
+    """
+    leaves, root_has_files = _leaf_dirs(spark, root)
+    if root_has_files:
+        leaves = [root] + leaves
+    if not leaves:
+        raise FileNotFoundError(f"no Parquet files below {root}")
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        schemas = list(pool.map(lambda d: spark.read.parquet(d).schema, leaves))
+    groups: dict[str, list[str]] = {}
+    by_key: dict[str, T.StructType] = {}
+    for folder, schema in zip(leaves, schemas):
+        key = json.dumps(schema.jsonValue(), sort_keys=True)
+        groups.setdefault(key, []).append(folder)
+        by_key[key] = schema
+    target: dict[str, T.DataType] = {}
+    for schema in by_key.values():
+        for field in schema.fields:
+            target[field.name] = widen(target[field.name], field.dataType) if field.name in target else field.dataType
+    partition_cols: list[str] = []
+    frames = []
+    for key, folders in groups.items():
+        df = spark.read.option("basePath", root).parquet(*folders)
+        stored = {f.name for f in by_key[key].fields}
+        partition_cols = [c for c in df.columns if c not in stored and c not in partition_cols] or partition_cols
+        frames.append(df)
+    data_cols = [f.name for s in by_key.values() for f in s.fields]
+    ordered = list(dict.fromkeys(data_cols))
+    out = None
+    for df in frames:
+        cols = [
+            (F.col(c).cast(target[c]) if c in df.columns else F.lit(None).cast(target[c])).alias(c)
+            for c in ordered
+        ] + [F.col(c) for c in partition_cols if c in df.columns]
+        part = df.select(*cols)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out

@@ -18,3 +18,42 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "ingest_date
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole table (Silver table or Gold mart) with ``df``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def export_chunked_csv(df: DataFrame, path: str, batch_size: int = 500) -> None:
+    """Write ``df`` as CSV files with a header each and at most ``batch_size`` data rows.
+
+    The options make the round trip lossless: nulls are written unquoted-empty
+    and empty strings quoted-empty, nothing is trimmed, quotes are doubled, and
+    zone-less timestamps keep all six fraction digits.
+    """
+    (
+        df.write.mode("overwrite")
+        .options(**CSV_ROUND_TRIP_OPTIONS)
+        .option("header", True)
+        .option("maxRecordsPerFile", batch_size)
+        .csv(path)
+    )
+
+
+def read_exported_csv(spark, path: str, schema) -> DataFrame:
+    """Read CSV files written by :func:`export_chunked_csv` back with the given schema."""
+    return (
+        spark.read.options(**CSV_ROUND_TRIP_OPTIONS)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .schema(schema)
+        .csv(path)
+    )
+
+
+CSV_ROUND_TRIP_OPTIONS = {
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "encoding": "UTF-8",
+}
