@@ -9,7 +9,7 @@ from loanlake.schema import CANONICAL_EVENT_HEADER
 from loanlake.session import prepare, read_table
 
 # Quoted CSV fields (with "" escapes); removed before counting field separators.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
 
 
 def csv_field_count(line):
