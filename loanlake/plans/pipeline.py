@@ -1,0 +1,65 @@
+"""The whole flow in one call: landing CSV -> Bronze -> Silver -> Gold -> run summary."""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanlake.operators.cleaning import refine
+from loanlake.plans import bronze
+from loanlake.plans.gold import build_gold_marts
+from loanlake.plans.report import summary_rows
+from loanlake.schema import LANDING_EVENT_COLUMNS, LINEAGE_COLUMNS
+from loanlake.session import prepare
+from loanlake.sources.parquet_tree import optional_scan
+from loanlake.sources.sinks import write_snapshot
+
+
+@dataclass
+class FlowPaths:
+    """Where every layer of one flow lives."""
+
+    root: str
+
+    def __getattr__(self, name: str) -> str:
+        layout = {
+            "bronze_events": "bronze/credit_events",
+            "bronze_regions": "bronze/region_reference",
+            "silver_events": "silver/credit_events",
+            "silver_regions": "silver/region_reference",
+            "quarantine": "silver/quarantine",
+            "marts": "gold/marts",
+            "summary": "report/run_summary",
+        }
+        if name in layout:
+            return f"{self.root}/{layout[name]}"
+        raise AttributeError(name)
+
+
+def full_run(
+    spark: SparkSession,
+    event_landing: str,
+    region_landing: str,
+    paths: FlowPaths,
+    run_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Ingest both sources, refine them, build both marts and the run summary; return the summary."""
+    prepare(spark)
+    system, kind = bronze.EVENT_SOURCE
+    bronze.ingest_to_bronze(spark, event_landing, paths.bronze_events, system, kind, run_time, LANDING_EVENT_COLUMNS)
+    system, kind = bronze.REGION_SOURCE
+    bronze.ingest_to_bronze(spark, region_landing, paths.bronze_regions, system, kind, run_time, bronze.REGION_LANDING_COLUMNS)
+    bronze_events = bronze.read_bronze(spark, paths.bronze_events, LANDING_EVENT_COLUMNS)
+    write_snapshot(refine(bronze_events, exclude=LINEAGE_COLUMNS).frame, paths.silver_events)
+    bronze_regions = bronze.read_bronze(spark, paths.bronze_regions, bronze.REGION_LANDING_COLUMNS)
+    write_snapshot(refine(bronze_regions, exclude=LINEAGE_COLUMNS).frame, paths.silver_regions)
+    silver_events = spark.read.parquet(paths.silver_events)
+    build_gold_marts(spark, silver_events, spark.read.parquet(paths.silver_regions), paths.marts)
+    summary = summary_rows(
+        bronze_events, silver_events, spark.read.parquet(f"{paths.marts}/loan_current_state"),
+        optional_scan(spark, paths.quarantine, "event_id bigint"),
+    )
+    write_snapshot(summary, paths.summary)
+    return spark.read.parquet(paths.summary)
