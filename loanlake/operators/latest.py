@@ -20,7 +20,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def latest_event_order(null_time_wins: bool = True) -> list[Column]:
+# Event columns that settle the rare ties left after the ordering keys, so that the
+# chosen row never depends on how rows were partitioned.
+TIEBREAK_COLUMNS = (
+    "customer_id", "region", "principal_amount", "installment_amount", "outstanding_balance",
+    "interest_rate", "days_past_due", "term_months", "event_type", "notes",
+)
+
+
+def tiebreak(descending: bool = True) -> list[Column]:
+    """Remaining event columns, non-null values first."""
+    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]
+
+
+def latest_event_keys(null_time_wins: bool = True) -> list[Column]:
     """Newest event first: a null time counts as newest (when asked), then the highest
     event_id (null lowest), the latest ingest_timestamp and the greatest source_file."""
     t = F.col("event_time")
@@ -32,12 +45,17 @@ def latest_event_order(null_time_wins: bool = True) -> list[Column]:
     ]
 
 
+def latest_event_order(null_time_wins: bool = True) -> list[Column]:
+    """:func:`latest_event_keys`, then the deterministic tiebreak."""
+    return latest_event_keys(null_time_wins) + tiebreak()
+
+
 def earliest_event_order() -> list[Column]:
     """Oldest event first: earliest time, then the lowest event_id (null last),
-    the earliest ingest_timestamp and the smallest source_file."""
+    the earliest ingest_timestamp and the smallest source_file, then the tiebreak."""
     return [
         F.col("event_time").asc_nulls_last(),
         F.col("event_id").asc_nulls_last(),
         F.col("ingest_timestamp").asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
-    ]
+    ] + tiebreak(descending=False)

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.credit import percent
 
-# Business rules of a loan event; a null value never breaks a rule.
-RULES = {
-    "negative_days_past_due": F.col("days_past_due") < 0,
-    "negative_balance": F.col("outstanding_balance") < 0,
-    "interest_rate_out_of_range": (F.col("interest_rate") < 0) | (F.col("interest_rate") > 1),
-}
+# Names of the business rules of a loan event, in reporting order.
+RULE_NAMES = ("negative_days_past_due", "negative_balance", "interest_rate_out_of_range")
+
+
+def rules() -> dict[str, Column]:
+    """Business rules of a loan event; a null value never breaks a rule."""
+    return {
+        "negative_days_past_due": F.col("days_past_due") < 0,
+        "negative_balance": F.col("outstanding_balance") < 0,
+        "interest_rate_out_of_range": (F.col("interest_rate") < 0) | (F.col("interest_rate") > 1),
+    }
 
 CRITICAL_COLUMNS = ("loan_id", "customer_id", "event_time")
 
 
 def rule_flags() -> dict[str, Column]:
     """Each rule as a boolean that is false (not null) for null inputs."""
-    return {name: F.coalesce(rule, F.lit(False)) for name, rule in RULES.items()}
+    return {name: F.coalesce(rule, F.lit(False)) for name, rule in rules().items()}
 
 
 def distinct_with_nulls(*cols: str) -> Column:
@@ -55,7 +60,7 @@ def duplicate_event_ids(silver: DataFrame) -> DataFrame:
 def rule_violation_counts(silver: DataFrame) -> DataFrame:
     """One row per business rule with the number of Silver rows breaking it."""
     row = silver.agg(*[F.count_if(flag).cast("bigint").alias(name) for name, flag in rule_flags().items()])
-    return unpivot(row, [], list(RULES), "rule", "violations")
+    return unpivot(row, [], list(RULE_NAMES), "rule", "violations")
 
 
 def critical_null_rates(silver: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
@@ -101,20 +106,20 @@ def quality_breakdown(silver: DataFrame, quarantined: int | Column = 0) -> DataF
     return unpivot(row, [], ["valid", "quarantined", "duplicate"], "bucket", "rows")
 
 
-QUARANTINE_CHECKS = (
-    ("negative_days_past_due", F.col("days_past_due") < 0),
-    ("negative_balance", F.col("outstanding_balance") < 0),
-    ("interest_rate_out_of_range", (F.col("interest_rate") < 0) | (F.col("interest_rate") > 1)),
-    ("missing_loan_id", F.col("loan_id").isNull()),
-    ("missing_customer_id", F.col("customer_id").isNull()),
-    ("missing_event_time", F.col("event_time").isNull()),
-)
+def quarantine_checks() -> list[tuple[str, Column]]:
+    """The checks a Silver event must pass to stay out of quarantine, in reporting order."""
+    return [
+        *rules().items(),
+        ("missing_loan_id", F.col("loan_id").isNull()),
+        ("missing_customer_id", F.col("customer_id").isNull()),
+        ("missing_event_time", F.col("event_time").isNull()),
+    ]
 
 
 def with_quarantine_reasons(silver: DataFrame) -> DataFrame:
     """Add the ordered list of broken checks and the quarantined flag to every row."""
     reasons = F.filter(
-        F.array(*[F.when(F.coalesce(check, F.lit(False)), F.lit(name)) for name, check in QUARANTINE_CHECKS]),
+        F.array(*[F.when(F.coalesce(check, F.lit(False)), F.lit(name)) for name, check in quarantine_checks()]),
         lambda x: x.isNotNull(),
     )
     return silver.withColumn("reasons", reasons).withColumn("quarantined", F.size("reasons") > 0)

@@ -14,7 +14,7 @@ from loanlake.operators.enrich import (
     latest_region_dimension,
     region_resolution,
 )
-from loanlake.operators.latest import latest_event_order, latest_per_key
+from loanlake.operators.latest import latest_event_keys, latest_event_order, latest_per_key, tiebreak
 from loanlake.plans.common import region_reference, silver_events, silver_events_of, silver_regions
 from loanlake.session import work_dir
 from loanlake.sources.sinks import write_snapshot
@@ -24,7 +24,7 @@ COHORT_KEYS = ("cohort_month", "macro_region", "risk_segment")
 
 def current_state_order():
     """Latest enriched event first; among fan-out rows of one event, the lowest risk segment."""
-    return latest_event_order() + [F.col("risk_segment").asc_nulls_last()]
+    return latest_event_keys() + [F.col("risk_segment").asc_nulls_last()] + tiebreak()
 
 
 def cohort_mart(enriched: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Reference SQL (DuckDB) for the event-history jobs in :mod:`loanlake.plans.history`."""
 
-from loanlake.plans.sql_common import CURRENT_ROWS_CTE, DPD_BUCKET_SQL, KNOWN_EVENTS_CTE, SILVER_EVENTS_CTE
+from loanlake.plans.sql_common import (
+    CURRENT_ROWS_CTE, DPD_BUCKET_SQL, KNOWN_EVENTS_CTE, SILVER_EVENTS_CTE, TIEBREAK_ASC_SQL, TIEBREAK_DESC_SQL,
+)
 
 PORTFOLIO_SNAPSHOT_ASOF_SQL = f"""WITH {KNOWN_EVENTS_CTE}
 SELECT loan_id, event_id, event_time, outstanding_balance, days_past_due,
   coalesce(days_past_due > 30, false) AS is_in_default FROM (
   SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, event_id DESC NULLS LAST,
-    ingest_timestamp DESC, source_file DESC) AS rn
+    ingest_timestamp DESC, source_file DESC, {TIEBREAK_DESC_SQL}) AS rn
   FROM known WHERE event_time <= TIMESTAMP '2025-06-30 23:59:59.999999') WHERE rn = 1"""
 
 MONTH_END_STATE_CTE = KNOWN_EVENTS_CTE + """,
@@ -14,7 +16,7 @@ month_end AS (
   SELECT loan_id, month, event_id, event_time, outstanding_balance, days_past_due FROM (
     SELECT *, strftime(event_time, '%Y-%m') AS month, row_number() OVER (
       PARTITION BY loan_id, strftime(event_time, '%Y-%m') ORDER BY event_time DESC, event_id DESC NULLS LAST,
-      ingest_timestamp DESC, source_file DESC) AS rn
+      ingest_timestamp DESC, source_file DESC, """ + TIEBREAK_DESC_SQL + """) AS rn
     FROM known) WHERE rn = 1)"""
 
 MONTH_END_LOAN_STATE_SQL = f"WITH {MONTH_END_STATE_CTE} SELECT * FROM month_end"
@@ -51,7 +53,7 @@ FROM grid g"""
 FIRST_DEFAULT_EVENT_SQL = f"""WITH {KNOWN_EVENTS_CTE},
 first_seen AS (SELECT loan_id, min(event_time) AS t0 FROM known GROUP BY loan_id),
 fd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time,
-  event_id ASC NULLS LAST, ingest_timestamp, source_file) AS rn FROM known WHERE days_past_due > 30) WHERE rn = 1)
+  event_id ASC NULLS LAST, ingest_timestamp, source_file, {TIEBREAK_ASC_SQL}) AS rn FROM known WHERE days_past_due > 30) WHERE rn = 1)
 SELECT fd.loan_id, event_id, event_time, days_past_due, outstanding_balance,
   CAST(floor((epoch_us(event_time) - epoch_us(t0)) / 86400000000) AS BIGINT) AS days_since_first_event
 FROM fd JOIN first_seen USING (loan_id)"""

@@ -26,6 +26,12 @@ SILVER_EVENTS_CTE = f"""silver AS (
     {_clean('source_file')} AS source_file
   FROM loan_events)"""
 
+# The deterministic tiebreak after the ordering keys: remaining event columns, non-null first.
+_TIE = ("customer_id", "region", "principal_amount", "installment_amount", "outstanding_balance",
+        "interest_rate", "days_past_due", "term_months", "event_type", "notes")
+TIEBREAK_DESC_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE)
+TIEBREAK_ASC_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE)
+
 # Enriched events: Silver events left-joined to distinct region classes, plus the risk fields.
 ENRICHED_EVENTS_CTE = SILVER_EVENTS_CTE + f""",
 classes AS (
@@ -56,7 +62,7 @@ current_state AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC NULLS FIRST,
       event_id DESC NULLS LAST, ingest_timestamp DESC NULLS LAST, source_file DESC NULLS LAST,
-      risk_segment ASC NULLS LAST) AS rn
+      risk_segment ASC NULLS LAST, """ + TIEBREAK_DESC_SQL + """) AS rn
     FROM enriched) WHERE rn = 1)"""
 
 # Latest Silver event per non-null loan (a null time counts as latest).
@@ -64,7 +70,7 @@ CURRENT_ROWS_CTE = SILVER_EVENTS_CTE + """,
 current_rows AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC NULLS FIRST,
-      event_id DESC NULLS LAST, ingest_timestamp DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+      event_id DESC NULLS LAST, ingest_timestamp DESC NULLS LAST, source_file DESC NULLS LAST, """ + TIEBREAK_DESC_SQL + """) AS rn
     FROM silver WHERE loan_id IS NOT NULL) WHERE rn = 1)"""
 
 # Silver events that have both a loan and a time.
