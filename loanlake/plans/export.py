@@ -13,8 +13,8 @@ from loanlake.sources.sinks import export_chunked_csv, read_exported_csv
 
 def exported_file_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """(file_name, rows) for every CSV file in an export folder."""
-    back = read_exported_csv(spark, path, schema)
-    return back.groupBy(decoded_file_name(F.col("_metadata.file_name")).alias("file_name")).agg(
+    back = read_exported_csv(spark, path, schema, with_file_name=True)
+    return back.groupBy(decoded_file_name(F.col("file_name")).alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 

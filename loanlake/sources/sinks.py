@@ -36,16 +36,33 @@ def export_chunked_csv(df: DataFrame, path: str, batch_size: int = 500) -> None:
     )
 
 
-def read_exported_csv(spark, path: str, schema) -> DataFrame:
-    """Read CSV files written by :func:`export_chunked_csv` back with the given schema."""
-    return (
+# Read-side stand-in for a quoted empty field, so it is told apart from an unquoted empty (null).
+EMPTY_TEXT_MARK = "\u0000"
+
+
+def read_exported_csv(spark, path: str, schema, with_file_name: bool = False) -> DataFrame:
+    """Read CSV files written by :func:`export_chunked_csv` back with the given schema.
+
+    Unquoted empty fields are nulls and quoted empty fields are empty strings,
+    exactly as they were written.  ``with_file_name`` adds each row's file as ``file_name``.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    raw = (
         spark.read.options(**CSV_ROUND_TRIP_OPTIONS)
         .option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", True)
+        .option("emptyValue", EMPTY_TEXT_MARK)
         .schema(schema)
         .csv(path)
     )
+    return raw.select(*[
+        F.when(F.col(f.name) == EMPTY_TEXT_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ], *([F.col("_metadata.file_name").alias("file_name")] if with_file_name else []))
 
 
 CSV_ROUND_TRIP_OPTIONS = {
