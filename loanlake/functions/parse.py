@@ -33,6 +33,15 @@ SLASH_MDY = (r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$", "M/d/yyyy[ H:
 
 TIMESTAMP_FORMATS = (ISO_DATE_TIME, ISO_T_TIME, ISO_OFFSET, SLASH_YMD, SLASH_MDY)
 
+# Longest text any accepted timestamp shape can have (ISO with seconds and an offset).
+TIMESTAMP_MAX_CHARS = 25
+
+
+def looks_numeric_start(text: Column, max_chars: int) -> Column:
+    """Short text whose first character is a digit."""
+    first = F.substring(text, 1, 1)
+    return (F.length(text) <= max_chars) & (first >= F.lit("0")) & (first <= F.lit("9"))
+
 
 def number_text(col: Column, remove_commas: bool = True) -> Column:
     """The stripped cell text, with thousands separators deleted when asked."""
@@ -76,7 +85,9 @@ def parse_timestamp(col: Column) -> Column:
     for guard, pattern in TIMESTAMP_FORMATS:
         value = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
         parsed = F.when(text.rlike(guard), value) if parsed is None else parsed.when(text.rlike(guard), value)
-    return parsed
+    # Every accepted shape is short and starts with a digit; this cheap test spares the
+    # regular expressions on ids and free text.
+    return F.when(looks_numeric_start(text, TIMESTAMP_MAX_CHARS), parsed)
 
 
 def is_temporal(col: Column) -> Column:

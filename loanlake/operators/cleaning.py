@@ -73,11 +73,27 @@ def require_columns(df: DataFrame, columns: Iterable[str], step: str) -> None:
         raise MissingColumnsError(f"{step} needs columns {missing} that the input lacks")
 
 
-def not_empty_row(df: DataFrame, business: Sequence[str]) -> Column:
+def cell_missing(name: str, dtype: str, trimmed: bool = False) -> Column:
+    """A cell is missing when null or, for text, when its stripped text is a missing token.
+
+    A number, date or timestamp is never written as such a token, so for typed
+    columns the test is a null check.  ``trimmed`` says the text has already
+    been stripped with ``nan`` turned into null.
+    """
+    col = F.col(name)
+    if dtype != "string":
+        return col.isNull()
+    if trimmed:
+        return col.isNull() | col.isin("", "None")
+    return is_missing(col)
+
+
+def not_empty_row(df: DataFrame, business: Sequence[str], trimmed: bool = False) -> Column:
     """False for rows whose business cells are all null or missing text."""
     if not business:
         return F.lit(True)
-    return ~reduce(and_, [is_missing(F.col(c)) for c in business])
+    dtypes = dict(df.dtypes)
+    return ~reduce(and_, [cell_missing(c, dtypes[c], trimmed) for c in business])
 
 
 @dataclass
@@ -217,10 +233,10 @@ def drop_empty_columns(df: DataFrame, profile: TableProfile) -> DataFrame:
     return df.select(*kept)
 
 
-def drop_empty_rows(df: DataFrame, business: Sequence[str] | None = None) -> DataFrame:
+def drop_empty_rows(df: DataFrame, business: Sequence[str] | None = None, trimmed: bool = False) -> DataFrame:
     """Drop rows whose business cells are all null or hold only missing text."""
     business = list(df.columns) if business is None else [c for c in business if c in df.columns]
-    return df.where(not_empty_row(df, business))
+    return df.where(not_empty_row(df, business, trimmed))
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -232,8 +248,14 @@ def trim_strings(df: DataFrame) -> DataFrame:
 
 
 def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row of each group of rows equal in all (or the given) columns; nulls equal."""
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+    """Keep one row of each group of rows equal in all (or the given) columns; nulls equal.
+
+    Exact copies are rare, so rows are hash-partitioned on the key first and
+    deduplicated after the shuffle: no map-side hash table is built for keys
+    that almost never repeat, and the one shuffle also serves the dedup.
+    """
+    keys = list(subset) if subset else list(df.columns)
+    return df.repartition(*keys).dropDuplicates(keys)
 
 
 @dataclass
@@ -279,7 +301,7 @@ def clean_events(df: DataFrame, business: Sequence[str] | None = None) -> DataFr
     """
     trimmed = trim_strings(df)
     if business is not None:
-        trimmed = drop_empty_rows(trimmed, business)
+        trimmed = drop_empty_rows(trimmed, business, trimmed=True)
     return dedup_rows(trimmed)
 
 

@@ -34,7 +34,7 @@ def state_as_of(silver: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each loan's latest event at or before ``as_of``."""
     cutoff = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     events = known_loan_events(silver).where(F.col("event_time") <= cutoff)
-    latest = latest_per_key(events, ["loan_id"], latest_event_order())
+    latest = latest_per_key(events, ["loan_id"], latest_event_order)
     return latest.select(
         "loan_id", "event_id", "event_time", "outstanding_balance", "days_past_due",
         is_in_default(F.col("days_past_due")).alias("is_in_default"),
@@ -44,7 +44,7 @@ def state_as_of(silver: DataFrame, as_of: dt.datetime) -> DataFrame:
 def month_end_state(silver: DataFrame) -> DataFrame:
     """Each loan's latest event in every month in which it has events."""
     events = known_loan_events(silver).withColumn("month", cohort_month(F.col("event_time")))
-    latest = latest_per_key(events, ["loan_id", "month"], latest_event_order())
+    latest = latest_per_key(events, ["loan_id", "month"], latest_event_order)
     return latest.select("loan_id", "month", "event_id", "event_time", "outstanding_balance", "days_past_due")
 
 
@@ -113,7 +113,7 @@ def first_default_events(silver: DataFrame) -> DataFrame:
     events = known_loan_events(silver)
     first_seen = events.groupBy("loan_id").agg(F.min("event_time").alias("__first_time"))
     first_default = latest_per_key(
-        events.where(F.col("days_past_due") > 30), ["loan_id"], earliest_event_order()
+        events.where(F.col("days_past_due") > 30), ["loan_id"], earliest_event_order
     )
     joined = first_default.join(broadcast_if_small(first_seen), "loan_id")
     return joined.select(
@@ -145,7 +145,7 @@ def cured(silver: DataFrame) -> DataFrame:
 
 def current_rows(silver: DataFrame) -> DataFrame:
     """The current (latest) row of every non-null loan; a null time counts as latest."""
-    return latest_per_key(silver.where(F.col("loan_id").isNotNull()), ["loan_id"], latest_event_order())
+    return latest_per_key(silver.where(F.col("loan_id").isNotNull()), ["loan_id"], latest_event_order)
 
 
 def customer_exposure(silver: DataFrame) -> DataFrame:

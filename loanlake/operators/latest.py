@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
     """The first row of each key group under ``order``; nulls in keys form one group.
 
     ``row_number() == 1`` over the key window is planned with a partial
     WindowGroupLimit before the shuffle, so every map task sends at most one
     row per key: a key holding a large share of rows costs no more shuffle
-    than any other.
+    than any other.  ``order`` is a list of sort expressions, or a function of
+    the frame's column names returning one.
     """
+    if callable(order):
+        order = order(df.columns)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
@@ -28,9 +31,10 @@ TIEBREAK_COLUMNS = (
 )
 
 
-def tiebreak(descending: bool = True) -> list[Column]:
-    """Remaining event columns, non-null values first."""
-    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]
+def tiebreak(columns: Sequence[str] | None = None, descending: bool = True) -> list[Column]:
+    """Remaining event columns (those present in ``columns``), non-null values first."""
+    names = [c for c in TIEBREAK_COLUMNS if columns is None or c in columns]
+    return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in names]
 
 
 def latest_event_keys(null_time_wins: bool = True) -> list[Column]:
@@ -45,12 +49,12 @@ def latest_event_keys(null_time_wins: bool = True) -> list[Column]:
     ]
 
 
-def latest_event_order(null_time_wins: bool = True) -> list[Column]:
+def latest_event_order(columns: Sequence[str] | None = None, null_time_wins: bool = True) -> list[Column]:
     """:func:`latest_event_keys`, then the deterministic tiebreak."""
-    return latest_event_keys(null_time_wins) + tiebreak()
+    return latest_event_keys(null_time_wins) + tiebreak(columns)
 
 
-def earliest_event_order() -> list[Column]:
+def earliest_event_order(columns: Sequence[str] | None = None) -> list[Column]:
     """Oldest event first: earliest time, then the lowest event_id (null last),
     the earliest ingest_timestamp and the smallest source_file, then the tiebreak."""
     return [
@@ -58,4 +62,4 @@ def earliest_event_order() -> list[Column]:
         F.col("event_id").asc_nulls_last(),
         F.col("ingest_timestamp").asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
-    ] + tiebreak(descending=False)
+    ] + tiebreak(columns, descending=False)

@@ -22,9 +22,9 @@ from loanlake.sources.sinks import write_snapshot
 COHORT_KEYS = ("cohort_month", "macro_region", "risk_segment")
 
 
-def current_state_order():
+def current_state_order(columns=None):
     """Latest enriched event first; among fan-out rows of one event, the lowest risk segment."""
-    return latest_event_keys() + [F.col("risk_segment").asc_nulls_last()] + tiebreak()
+    return latest_event_keys() + [F.col("risk_segment").asc_nulls_last()] + tiebreak(columns)
 
 
 def cohort_mart(enriched: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def cohort_mart(enriched: DataFrame) -> DataFrame:
 
 def current_state_mart(enriched: DataFrame) -> DataFrame:
     """One row per loan_id (all null ids as one loan): its latest enriched event."""
-    return latest_per_key(enriched, ["loan_id"], current_state_order())
+    return latest_per_key(enriched, ["loan_id"], current_state_order)
 
 
 def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def cohort_metrics_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_state_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loan's latest event with its region resolved and classified by the latest load."""
-    latest = latest_per_key(silver_events(spark, tables_dir), ["loan_id"], latest_event_order())
+    latest = latest_per_key(silver_events(spark, tables_dir), ["loan_id"], latest_event_order)
     enriched = enrich_resolved(latest, region_reference(spark, tables_dir))
     return enriched.select(
         "loan_id", "event_id", "event_time", "region", "resolved_region", "macro_region",

@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size of a join side that is shipped whole to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 # Settings the jobs rely on: UTC wall clock, adaptive execution with skew splitting.
 SESSION_SETTINGS = {
@@ -60,15 +60,32 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one Parquet table of a tables folder, with at least one partition per core.
+
+    A table stored as a few large row groups scans as a few tasks, which would
+    leave the rest of the cluster idle for every step before the first
+    shuffle.  Only then are its rows spread round-robin over the cores; a
+    table that already splits into enough tasks is read as is.  Filters and
+    column pruning still reach the scan below the spread.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan: file sizes propagated upward, an upper bound
+    for the projections, filters and aggregates used here; no job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides are left to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side's estimated size is within the bound.
 
-    The count is one cheap job over an already reduced side (a dimension or a
-    per-key summary).  Above the bound the plain DataFrame is returned and the
-    planner picks a sort-merge join, which adaptive execution can split on skew.
+    Larger sides are returned unchanged and the planner picks a sort-merge
+    join, which adaptive execution can still split on skew or turn into a
+    broadcast once real sizes are known.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
