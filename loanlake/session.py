@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Largest estimated size of a join side that is shipped whole to every executor.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Largest row count of a counted side that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
 
 # Settings the jobs rely on: UTC wall clock, adaptive execution with skew splitting.
 SESSION_SETTINGS = {
@@ -70,9 +72,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -88,4 +92,14 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     join, which adaptive execution can still split on skew or turn into a
     broadcast once real sizes are known.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    try:
+        size = estimated_bytes(df)
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= max_bytes else df
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast after counting the side, for small tables whose size the planner
+    cannot estimate (an aggregate over large files is estimated at the files' size)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
