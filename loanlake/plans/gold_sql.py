@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the Gold jobs in :mod:`loanlake.plans.gold`."""
+"""Expected-result SQL (DuckDB) for the Gold jobs in :mod:`loanlake.plans.gold`."""
 
 from loanlake.plans.sql_common import COHORT_CTE, CURRENT_STATE_CTE, ENRICHED_EVENTS_CTE, SILVER_EVENTS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the event-history jobs in :mod:`loanlake.plans.history`."""
+"""Expected-result SQL (DuckDB) for the event-history jobs in :mod:`loanlake.plans.history`."""
 
 from loanlake.plans.sql_common import (
     CURRENT_ROWS_CTE, DPD_BUCKET_SQL, KNOWN_EVENTS_CTE, SILVER_EVENTS_CTE, TIEBREAK_ASC_SQL, TIEBREAK_DESC_SQL,

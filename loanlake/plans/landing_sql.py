@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the landing audits in :mod:`loanlake.plans.landing`."""
+"""Expected-result SQL (DuckDB) for the landing audits in :mod:`loanlake.plans.landing`."""
 
 LANDING_HEADER_DRIFT_SQL = """WITH h AS (SELECT file_name, string_split(line, ',') AS h FROM loan_event_lines WHERE line_no = 1),
 c AS (SELECT ['event_id', 'loan_id', 'customer_id', 'event_time', 'region', 'principal_amount',

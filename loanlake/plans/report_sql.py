@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the quality and report jobs in :mod:`loanlake.plans.report`."""
+"""Expected-result SQL (DuckDB) for the quality and report jobs in :mod:`loanlake.plans.report`."""
 
 from loanlake.plans.sql_common import CURRENT_STATE_CTE, SILVER_EVENTS_CTE, WS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the Silver and sheet jobs in :mod:`loanlake.plans.silver`."""
+"""Expected-result SQL (DuckDB) for the Silver and sheet jobs in :mod:`loanlake.plans.silver`."""
 
 from loanlake.plans.sql_common import WS
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that tests compare the jobs with.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that tests compare the jobs with.
 
 The SQL states each result declaratively over the raw tables registered as
 views under their own names; it is a test oracle, not part of any job.

@@ -11,6 +11,7 @@ from loanlake.plans.common import silver_events_of
 from loanlake.plans.gold import cohort_mart, current_state_mart
 from loanlake.operators.aggregates import risk_trend
 
+# Made-up events covering the edge cases: null times, null balances, ties, a null loan.
 EVENTS = [
     # event_id, loan_id, event_time, region, outstanding_balance, days_past_due, interest_rate
     (1, "L1", "2024-01-05", "NORTH", 1000.50, 30, 0.0),

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB running that SQL over the same tables."""
+"""Every job with expected-result SQL matches DuckDB running that SQL over the same tables."""
 
 import os
 
@@ -60,7 +60,7 @@ def _folders(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_expected_result_sql(spark, data_root, name):
     job, sql = CASES[name]
     for folder in _folders(data_root):
         df = job(spark, folder)
