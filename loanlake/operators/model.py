@@ -56,7 +56,7 @@ def monthly_panel(month_end: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _estimator() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -81,7 +81,7 @@ def fit_default_model(panel: DataFrame, holdout_months: int = 6) -> FittedRiskMo
     train = labelled.where(F.col("m") <= last - holdout_months)
     holdout = labelled.where(F.col("m") > last - holdout_months)
     train_rows = train.count()
-    model = _pipeline().fit(train if train_rows > 0 else labelled)
+    model = _estimator().fit(train if train_rows > 0 else labelled)
     holdout_rows = holdout.count()
     auc = None
     if holdout_rows > 0 and holdout.select("label").distinct().count() == 2:
