@@ -18,44 +18,55 @@ def portfolio_snapshot_asof(spark: SparkSession, tables_dir: str, as_of: dt.date
 
 
 def month_end_loan_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's latest event in every month in which it has events (the monthly panel)."""
     return history.month_end_state(silver_events(spark, tables_dir))
 
 
 def loan_level_default_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event month: loans with events, loans with an event in default, and their ratio."""
     return history.loan_level_default_rate(silver_events(spark, tables_dir))
 
 
 def delinquency_bucket_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, distinct loans and balance per event month and days-past-due bucket."""
     return history.delinquency_distribution(silver_events(spark, tables_dir))
 
 
 def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transitions of loans between delinquency buckets from one calendar month to the next."""
     return history.roll_rates(history.month_end_state(silver_events(spark, tables_dir)))
 
 
 def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative share of each first-event-month vintage defaulted by every month on book."""
     return history.vintage_curves(silver_events(spark, tables_dir))
 
 
 def first_default_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each defaulted loan's first event in default and the days since its first event."""
     return history.first_default_events(silver_events(spark, tables_dir))
 
 
 def cured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans that fell into default and later returned to at most 30 days past due."""
     return history.cured(silver_events(spark, tables_dir))
 
 
 def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: current loans, their balance, loans now in default and all events."""
     return history.customer_exposure(silver_events(spark, tables_dir))
 
 
 def top_loans_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten loans with the largest current outstanding balance."""
     return history.top_loans_by_balance(silver_events(spark, tables_dir))
 
 
 def rule_violations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows and business-rule violations per event month."""
     return history.rule_violations_by_month(silver_events(spark, tables_dir))
 
 
 def late_arriving_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event month: rows ingested after the month closed and the longest ingestion delay."""
     return history.late_arrivals(silver_events(spark, tables_dir))

@@ -18,18 +18,22 @@ from loanlake.sources.parquet_tree import optional_scan
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows, distinct event ids (null as one value) and the surplus rows."""
     return quality.duplicate_event_ids(silver_events(spark, tables_dir))
 
 
 def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows breaking each business rule."""
     return quality.rule_violation_counts(silver_events(spark, tables_dir))
 
 
 def critical_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null rows and percentage in loan_id, customer_id and event_time of the Silver events."""
     return quality.critical_null_rates(silver_events(spark, tables_dir))
 
 
 def quality_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, quarantined and duplicate buckets of the Silver rows."""
     return quality.quality_breakdown(silver_events(spark, tables_dir), 0)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Largest estimated size of a join side that is shipped whole to every executor.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Tables smaller than this are cheap enough for a single task and are not spread.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
 # Largest row count of a counted side that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -74,9 +76,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     try:
         splits = df.rdd.getNumPartitions()
+        size = estimated_bytes(df)
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits < cores and size > SPREAD_MIN_BYTES else df
 
 
 def estimated_bytes(df: DataFrame) -> int:
