@@ -1,9 +1,10 @@
 """Connected components of the loan-customer graph by iterative minimum-label propagation.
 
-Each round is two joins and two aggregations over the distinct edges; the
+Each round is two joins and two aggregations over the distinct edges plus a
+pointer-jumping join over the labels (so chains shorten geometrically); the
 labels are checkpointed every round so the lineage stays one round deep and
 a lost executor recomputes at most one round.  The loop runs until no label
-changes (the number of rounds is bounded by the component diameter).
+changes.
 """
 
 from __future__ import annotations
@@ -22,10 +23,17 @@ def loan_customer_components(events: DataFrame, max_rounds: int = 10_000) -> Dat
     for _ in range(max_rounds):
         customer_labels = edges.join(labels, "loan_id").groupBy("customer_id").agg(F.min("label").alias("clabel"))
         pulled = edges.join(customer_labels, "customer_id").groupBy("loan_id").agg(F.min("clabel").alias("nlabel"))
-        updated = labels.join(pulled, "loan_id", "left").select(
-            "loan_id", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-            (F.col("nlabel") < F.col("label")).alias("__changed"),
-        ).checkpoint()
+        stepped = labels.join(pulled, "loan_id", "left").select(
+            "loan_id", F.col("label").alias("__old"),
+            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
+        )
+        # Pointer jumping: a loan takes its label's own label, which lies in the same
+        # component and is never larger, halving label chains each round.
+        jumps = stepped.select(F.col("loan_id").alias("label"), F.col("label").alias("__jump"))
+        updated = stepped.join(jumps, "label", "left").select(
+            "loan_id", F.least(F.col("label"), F.coalesce(F.col("__jump"), F.col("label"))).alias("label"),
+            F.col("__old"),
+        ).withColumn("__changed", F.col("label") < F.col("__old")).drop("__old").checkpoint()
         changed = updated.where(F.col("__changed")).limit(1).count()
         labels = updated.drop("__changed")
         if changed == 0:
