@@ -40,3 +40,8 @@ def cohort_metrics(
 def risk_trend(cohorts: DataFrame) -> DataFrame:
     """Balance at risk per event month, rolled up from the cohort mart."""
     return cohorts.groupBy("cohort_month").agg(sum_or_zero(F.col("balance_at_risk")).alias("balance_at_risk"))
+
+
+def ordered(df: DataFrame, *keys: str) -> DataFrame:
+    """Present rows in ascending key order with nulls last (stored tables promise no order)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

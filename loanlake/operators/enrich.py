@@ -44,12 +44,13 @@ def enrich_events(events: DataFrame, regions: DataFrame) -> DataFrame:
     """Left-join events to region classes on exactly equal region text, then derive risk fields.
 
     An unmatched event keeps null classes; a region with two classes gives two
-    rows.  The dimension is broadcast only after its size is checked.
+    rows; null keys match each other (null-safe equality, still a hash join).
+    The dimension is broadcast only after its size is checked.
     """
     require_columns(events, GOLD_EVENT_COLUMNS, "gold enrichment")
     require_columns(regions, ("region", "macro_region", "risk_segment"), "gold enrichment")
-    dim = broadcast_if_small(region_classes(regions))
-    joined = events.join(dim, on="region", how="left")
+    dim = broadcast_if_small(region_classes(regions).withColumnRenamed("region", "__dim_region"))
+    joined = events.join(dim, events["region"].eqNullSafe(dim["__dim_region"]), how="left")
     return derive_risk_fields(joined.select(*events.columns, "macro_region", "risk_segment"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.credit import is_in_default
-from loanlake.operators.aggregates import cohort_metrics, risk_trend, sum_or_zero
+from loanlake.operators.aggregates import cohort_metrics, ordered, risk_trend, sum_or_zero
 from loanlake.operators.cleaning import require_columns
 from loanlake.operators.enrich import (
     enrich_events,
@@ -86,8 +86,9 @@ def gold_marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total balance at risk per event month (null month included), rolled up from the cohort mart."""
-    return risk_trend(cohort_mart(enriched_events(spark, tables_dir)))
+    """Total balance at risk per event month (null month included), rolled up from the cohort mart,
+    presented by month with the null month last."""
+    return ordered(risk_trend(cohort_mart(enriched_events(spark, tables_dir))), "cohort_month")
 
 
 def cohort_metrics_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

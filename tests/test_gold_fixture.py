@@ -85,7 +85,10 @@ def test_join_matches_null_keys_and_fans_out(spark):
         [(1, "L", None, 1.0, 0, dt.datetime(2024, 1, 1)), (2, "L", "A", 1.0, 0, dt.datetime(2024, 1, 1))],
         "event_id bigint, loan_id string, region string, outstanding_balance double, days_past_due bigint, event_time timestamp_ntz",
     )
-    dim = spark.createDataFrame([("A", "M1", "BAJO"), ("A", "M1", "ALTO")], "region string, macro_region string, risk_segment string")
+    dim = spark.createDataFrame(
+        [("A", "M1", "BAJO"), ("A", "M1", "ALTO"), (None, "MN", "MEDIO")],
+        "region string, macro_region string, risk_segment string",
+    )
     out = enrich_events(events, dim)
     assert out.where("region = 'A'").count() == 2
-    assert out.where("region IS NULL").count() == 1
+    assert [r["macro_region"] for r in out.where("region IS NULL").collect()] == ["MN"]
