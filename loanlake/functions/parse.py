@@ -49,9 +49,17 @@ def number_text(col: Column, remove_commas: bool = True) -> Column:
     return F.translate(text, ",", "") if remove_commas else text
 
 
+def _number_start(text: Column) -> Column:
+    """First character a plain number can start with (digit, sign or point): a cheap test
+    that spares the regular expression on ids and free text."""
+    first = F.substring(text, 1, 1)
+    return ((first >= F.lit("0")) & (first <= F.lit("9"))) | first.isin("+", "-", ".")
+
+
 def is_plain_number(col: Column, remove_commas: bool = True) -> Column:
     """True when the cell is a plain decimal number (null for null cells)."""
-    return number_text(col, remove_commas).rlike(PLAIN_NUMBER)
+    text = number_text(col, remove_commas)
+    return _number_start(text) & text.rlike(PLAIN_NUMBER)
 
 
 def is_integer_literal(col: Column, remove_commas: bool = True) -> Column:
