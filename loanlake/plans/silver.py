@@ -199,3 +199,21 @@ def conflicting_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return versions.join(per_id, "event_id").select("event_id", "versions", "rows", "loans", "files")
 
+
+
+def collection_payment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per due month of the refined sheet: paid rows, mean and median whole days from due date
+    to payment date, and the share of payments made after the due date."""
+    from loanlake.functions.credit import floor_days_between
+
+    sheet = refined_sheet(spark, tables_dir).where(F.col("due_date").isNotNull() & F.col("fecha_pago").isNotNull())
+    lagged = sheet.select(
+        cohort_month(F.col("due_date")).alias("due_month"),
+        floor_days_between(F.col("due_date"), F.col("fecha_pago")).alias("lag_days"),
+    )
+    return lagged.groupBy("due_month").agg(
+        F.count(F.lit(1)).alias("paid_rows"),
+        F.avg("lag_days").alias("avg_lag_days"),
+        F.percentile_approx("lag_days", 0.5, 10_000).cast("bigint").alias("median_lag_days"),
+        F.avg((F.col("lag_days") > 0).cast("int")).alias("late_share"),
+    )

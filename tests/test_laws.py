@@ -97,3 +97,23 @@ def test_collection_effectiveness_share(spark, sf001):
             assert r["paid_share"] is None
         else:
             assert math.isclose(r["paid_share"], r["amount_paid"] / r["amount_due"])
+
+
+def test_collection_payment_lag_matches_brute_force(spark, sf001):
+    sheet = silver.refined_sheet(spark, sf001).select("due_date", "fecha_pago").collect()
+    groups = {}
+    for r in sheet:
+        if r["due_date"] is None or r["fecha_pago"] is None:
+            continue
+        lag = math.floor((r["fecha_pago"] - r["due_date"]).total_seconds() / 86400)
+        groups.setdefault(r["due_date"].strftime("%Y-%m"), []).append(lag)
+    got = {r["due_month"]: r for r in silver.collection_payment_lag(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for month, lags in groups.items():
+        r = got[month]
+        assert r["paid_rows"] == len(lags)
+        assert r["avg_lag_days"] == pytest.approx(sum(lags) / len(lags))
+        assert r["late_share"] == pytest.approx(sum(1 for x in lags if x > 0) / len(lags))
+        ordered = sorted(lags)
+        ranks = [i + 1 for i, x in enumerate(ordered) if x == r["median_lag_days"]]
+        assert ranks and min(abs(k - 0.5 * len(lags)) for k in ranks) <= max(0.01 * len(lags), 1)
