@@ -117,3 +117,12 @@ def test_collection_payment_lag_matches_brute_force(spark, sf001):
         ordered = sorted(lags)
         ranks = [i + 1 for i, x in enumerate(ordered) if x == r["median_lag_days"]]
         assert ranks and min(abs(k - 0.5 * len(lags)) for k in ranks) <= max(0.01 * len(lags), 1)
+
+
+def test_unmatched_region_events_are_the_gold_events_without_class(spark, sf001):
+    from loanlake.plans import report
+
+    audit = report.region_match_audit(spark, sf001)
+    unmatched = audit.where("dimension_rows = 0").agg(F.sum("events")).first()[0] or 0
+    enriched = gold.enriched_events(spark, sf001)
+    assert enriched.where(F.col("macro_region").isNull()).count() == unmatched
