@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm.labelled import held_out, training_sample
+from loanlake.llm.labelled import fit_scale, held_out, training_sample
 from loanlake.session import table_path
 
 NGRAMS = (3, 4, 5)
@@ -146,19 +146,6 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     return model
 
 
-def fit_scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Scale and shift that turn logits into probabilities (logistic regression, lightly held to 1 and 0)."""
-    spread = max(1e-6, float(logits.std()))
-    x, centre, w = (logits - logits.mean()) / spread, float(logits.mean()), np.array([1.0, 0.0])
-    for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(w[0] * x + w[1], -30, 30)))
-        gradient = np.array([((p - labels) * x).sum() + 0.01 * w[0], (p - labels).sum() + 0.01 * w[1]])
-        v = p * (1 - p)
-        hessian = np.array([[(v * x * x).sum() + 0.01, (v * x).sum()], [(v * x).sum(), v.sum() + 0.01]])
-        w = w - np.clip(np.linalg.solve(hessian, gradient), -2, 2)
-    return w[0] / spread, w[1] - w[0] * centre / spread
-
-
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> ToxicityModel:
     sample = training_sample(docs, labels, "toxic", rows_per_class)
     return fit_toxicity(sample.text.tolist(), sample.label.to_numpy())
