@@ -162,6 +162,12 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
     return score(docs["text"].cast("string"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below TOXIC_SCORE, with all their columns."""
+    scored = docs.withColumn("__toxic", toxicity_score(docs, train_toxicity(docs, labels)))
+    return scored.where(F.col("__toxic") < TOXIC_SCORE).select(*[F.col(f"`{name}`") for name in docs.columns])
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every document with a model fitted on labelled documents that aren't held out.
 
