@@ -1,7 +1,301 @@
-"""Passages that repeat across documents."""
+"""Removes passages that repeat, byte by byte, anywhere earlier in a corpus.
 
-from pyspark.sql import DataFrame, SparkSession
+A passage is a string of PASSAGE bytes.  Each document is cut into segments by the smallest hash of
+short byte sequences within a passage's length; equal passages have the same smallest hash, so they
+meet in the shard of that hash.  Segments that are equal as a whole settle all their passages at
+once.  What is left are segments that share a hash and differ somewhere, at the edges of copied
+text: they are compared suffix by suffix.  Each shard's Burrows-Wheeler transform is built apart, and
+the transforms are merged by refining their interleaving one character at a time.  After PASSAGE
+steps the suffixes that share a prefix of that length stand side by side, without a common sort.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanlake.session import broadcast_if_few, table_path, work_dir
+
+PASSAGE = 100
+GRAM = 8  # bytes hashed together
+SPAN = PASSAGE - GRAM + 1  # such sequences in a passage
+TEXT_PART = 1 << 20  # bytes of a long document cut at a time
+SHARD_BYTES = 1 << 19  # text under one Burrows-Wheeler transform
+
+# A segment: hash it shares with others, hash of its bytes, document, text checksum, first passage,
+# number of passages, and whether passages may repeat within it.
+SEGMENT = np.dtype([("mark", "<u8"), ("bytes", "<u8"), ("doc", "<i8"), ("text", "<i4"), ("start", "<u4"), ("count", "<u4"), ("again", "?")])
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+_UP, _DOWN = _powers(_BASE, TEXT_PART + PASSAGE), _powers(_INVERSE, TEXT_PART + PASSAGE)
+
+
+def segments_of(data: bytes, doc: int, text: int) -> np.ndarray:
+    """The segments of one document; none if it is shorter than a passage."""
+    found = []
+    for at in range(0, max(0, len(data) - PASSAGE + 1), TEXT_PART):
+        part = np.frombuffer(data, np.uint8, min(len(data) - at, TEXT_PART + PASSAGE - 1), at)
+        grams = np.lib.stride_tricks.sliding_window_view(part, GRAM)
+        grams = np.ascontiguousarray(grams).view("<u8").ravel()
+        grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+        grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+        grams ^= grams >> np.uint64(32)
+        least, width = grams, 1
+        while 2 * width <= SPAN:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        passages = len(part) - PASSAGE + 1
+        least = np.minimum(least[:passages], least[SPAN - width:SPAN - width + passages])
+        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        ends = np.append(starts[1:], passages)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * _UP[:len(grams)], dtype=np.uint64)])
+        rows = np.zeros(len(starts), SEGMENT)
+        rows["mark"], rows["bytes"] = least[starts], (sums[ends + SPAN - 1] - sums[starts]) * _DOWN[starts]
+        rows["doc"], rows["text"], rows["start"], rows["count"] = doc, text, starts + at, ends - starts
+        spans = np.lib.stride_tricks.sliding_window_view(grams, SPAN)
+        # The smallest hash moves within the segment only if it occurs in it more than once.
+        rows["again"] = spans[starts].argmin(axis=1) + starts != spans[ends - 1].argmin(axis=1) + ends - 1
+        found.append(rows)
+    return np.concatenate(found) if found else np.zeros(0, SEGMENT)
+
+
+def split_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of each set of equal segments, and all later ones."""
+    rows = rows[np.lexsort((rows["start"], rows["text"], rows["doc"], rows["bytes"], rows["mark"]))]
+    first = np.ones(len(rows), bool)
+    first[1:] = (rows["mark"][1:] != rows["mark"][:-1]) | (rows["bytes"][1:] != rows["bytes"][:-1])
+    earliest = rows[np.flatnonzero(first)][np.cumsum(first) - 1]
+    # A repeated row of the table is the same document, not a copy.
+    same = (rows["doc"] == earliest["doc"]) & (rows["text"] == earliest["text"]) & (rows["start"] == earliest["start"])
+    return rows[first], rows[~same]
+
+
+def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix order and Burrows-Wheeler transform of strings that each end with a 0."""
+    n, ends = len(text), np.flatnonzero(text == 0)
+    rank = text.astype(np.int64) + len(ends)
+    rank[ends] = np.arange(len(ends))
+    step = 1
+    while True:
+        order = np.argsort(rank, kind="stable")
+        new = np.concatenate([[0], rank[order][1:] != rank[order][:-1]]).cumsum()
+        if new[-1] == n - 1:
+            return order, np.where(order > 0, text[order - 1], 0)
+        rank[order] = new
+        rank, step = rank * n + np.concatenate([rank[step:], np.zeros(min(step, n), np.int64)])[:n], 2 * step
+
+
+def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleaves the transforms of ``shards`` until their suffixes are in order of ``depth`` characters.
+
+    Gives the suffixes' positions in the concatenated shards, and a number that suffixes share if
+    their first ``depth`` characters are equal.  Ends of strings differ from each other.
+    """
+    places, before, steps, heads, base = [], [], [], [], 0
+    for text in shards:
+        order, previous = transform(text)
+        step = np.empty(len(text), np.int64)
+        # Rows in the order of the character before them are the rows of the suffixes one longer.
+        ends = int((text == 0).sum())
+        longer = np.argsort(previous, kind="stable")[ends:]
+        step[longer] = np.arange(ends, len(text))
+        places.append(order + base)
+        before.append(previous)
+        steps.append(step + base)
+        heads.append(np.arange(ends) + base)
+        base += len(text)
+    place, previous, step, head = (np.concatenate(x) for x in (places, before, steps, heads))
+    rows, group = np.arange(base), np.zeros(base, np.int64)
+    for _ in range(depth):
+        character = previous[rows]
+        order = np.argsort(character, kind="stable")[len(head):]
+        character, old = character[order], group[order]
+        rows = np.concatenate([head, step[rows[order]]])
+        new = np.ones(base, np.int32)
+        new[len(head) + 1:] = (character[1:] != character[:-1]) | (old[1:] != old[:-1])
+        group = np.cumsum(new)
+    return place[rows], group
+
+
+def repeated_starts(texts: list[bytes]) -> np.ndarray:
+    """Marks each position of the 0-ended concatenation of ``texts`` whose passage also starts earlier."""
+    shards, held, size = [], [], 0
+    for text in texts:
+        held += [np.frombuffer(text, np.uint8).astype(np.uint16) + 1, np.zeros(1, np.uint16)]
+        size += len(text) + 1
+        if size >= SHARD_BYTES:
+            shards.append(np.concatenate(held))
+            held, size = [], 0
+    if held:
+        shards.append(np.concatenate(held))
+    place, group = merge_transforms(shards, PASSAGE)
+    new = np.concatenate([[True], group[1:] != group[:-1]])
+    earliest = np.minimum.reduceat(place, np.flatnonzero(new))[np.cumsum(new) - 1]
+    out = np.zeros(len(place), bool)
+    out[place] = place != earliest
+    return out
+
+
+def _identity() -> list[Column]:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash(text).alias("text_sum"), text.cast("binary").alias("data")]
+
+
+RANGES = "kind int, mark long, doc long, text_sum int, start long, count long"
+
+
+def _ranges(rows: np.ndarray, kind: int) -> pa.RecordBatch:
+    columns = [np.full(len(rows), kind, np.int32), rows["mark"].view(np.int64) if len(rows) else np.zeros(0, np.int64), rows["doc"], rows["text"], rows["start"].astype(np.int64), rows["count"].astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], [c.split()[0] for c in RANGES.split(", ")])
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Per document (``doc``, ``text_sum``) the sorted ``ranges`` (start, count) of passages that start earlier too."""
+    path = work_dir(spark, "repeats")
+    parts = 4 * max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def deal() -> Iterator[pa.RecordBatch]:
+            # Copies within the batch are settled here, so a common passage is sent once from each.
+            first, later = split_copies(np.concatenate(held))
+            part = first["mark"] % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            first, part = first[order], part[order]
+            bounds = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
+            data = [first[s:e].tobytes() for s, e in zip(bounds, bounds[1:])] + [later.tobytes()]
+            keys = part[bounds[:-1]].astype(np.int32).tolist() + [-1]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(data, pa.binary())], ["part", "data"])
+
+        for batch in batches:
+            for doc, text, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                rows = segments_of(data.as_py(), doc, text)
+                if len(rows):
+                    held.append(rows)
+                    size += len(rows)
+                if size > 1_000_000:
+                    yield from deal()
+                    held, size = [], 0
+        if held:
+            yield from deal()
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+
+        def compare() -> Iterator[pa.RecordBatch]:
+            rows = np.frombuffer(b"".join(held), SEGMENT)
+            if key == -1:
+                yield _ranges(rows, 0)
+                return
+            first, later = split_copies(rows)
+            new = np.concatenate([[True], first["mark"][1:] != first["mark"][:-1]])
+            shared = np.diff(np.append(np.flatnonzero(new), len(first)))[np.cumsum(new) - 1] > 1
+            yield _ranges(later, 0)
+            yield _ranges(first[shared | first["again"]], 1)
+
+        for batch in batches:
+            for part, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if part == -1:
+                    yield _ranges(np.frombuffer(data.as_py(), SEGMENT), 0)
+                    continue
+                if part != key and held:
+                    yield from compare()
+                    held = []
+                key = part
+                held.append(data.as_py())
+        if held:
+            yield from compare()
+
+    known = docs.select(*_identity())
+    spread = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.xxhash64("data"))
+    dealt = known.mapInArrow(cut, "part int, data binary").repartition(parts, spread).sortWithinPartitions("part")
+    dealt.mapInArrow(settle, RANGES).write.partitionBy("kind").parquet(f"{path}/segments")
+    segments = spark.read.schema(RANGES).parquet(f"{path}/segments")
+
+    differing = segments.where("kind = 1").groupBy("doc", "text_sum").agg(F.collect_list(F.struct("mark", "start", "count")).alias("cuts"))
+    differing.write.parquet(f"{path}/differing")
+    differing = spark.read.parquet(f"{path}/differing")
+    pieces = known.join(broadcast_if_few(differing), ["doc", "text_sum"]).select("doc", "text_sum", "data", F.explode("cuts").alias("cut"))
+    piece = F.expr(f"substring(data, CAST(cut.start + 1 AS int), CAST(cut.count + {PASSAGE - 1} AS int))")
+    pieces = pieces.select("cut.mark", "doc", "text_sum", "cut.start", piece.alias("data")).repartition("mark")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        doc, text, start = (table.column(i).to_numpy() for i in (1, 2, 3))
+        data = table.column(4).to_pylist()
+        order = np.lexsort((start, text, doc))
+        keep = np.concatenate([[True], (doc[order][1:] != doc[order][:-1]) | (text[order][1:] != text[order][:-1]) | (start[order][1:] != start[order][:-1])])
+        order = order[keep]
+        texts = [data[i] for i in order]
+        found = np.concatenate([[0], repeated_starts(texts).astype(np.int8), [0]])
+        edges = np.flatnonzero(np.diff(found)).reshape(-1, 2)  # never across texts: their ends are unique
+        begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
+        at = np.searchsorted(begins, edges[:, 0], "right") - 1
+        rows = np.zeros(len(edges), SEGMENT)
+        rows["doc"], rows["text"] = doc[order][at], text[order][at]
+        rows["start"], rows["count"] = start[order][at] + edges[:, 0] - begins[at], edges[:, 1] - edges[:, 0]
+        yield _ranges(rows, 0)
+
+    pieces.mapInArrow(merge, RANGES).write.parquet(f"{path}/merged")
+    every = segments.where("kind = 0").select("doc", "text_sum", "start", "count").union(
+        spark.read.schema(RANGES).parquet(f"{path}/merged").select("doc", "text_sum", "start", "count")
+    )
+    every.groupBy("doc", "text_sum").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("ranges")).write.parquet(f"{path}/ranges")
+    return spark.read.parquet(f"{path}/ranges")
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` runs (start, end) and the ``kept`` bytes.
+
+    A byte goes if any PASSAGE bytes that cover it also start earlier: in a document with a smaller id,
+    or before in the same one.  Null and empty texts have no bytes; null ids come first; different
+    texts under one id follow a checksum, and equal rows count as one document and give equal
+    results.  Other columns are ignored and an empty table gives no rows.
+    """
+    ranges = repeated_passages(spark, docs)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_identity()).join(broadcast_if_few(ranges), ["doc", "text_sum"], "left")
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed, kept, sizes = [], [], []
+            for data, ranges in zip(batch.column(1), batch.column(2)):
+                data, runs, at, left = data.as_py(), [], 0, []
+                for r in ranges.as_py() or ():
+                    start, end = r["start"], r["start"] + r["count"] + PASSAGE - 1
+                    if runs and start <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(end, runs[-1]["end"])
+                    else:
+                        runs.append({"start": start, "end": end})
+                for run in runs:
+                    left.append(data[at:run["start"]])
+                    at = run["end"]
+                removed.append(runs)
+                kept.append(b"".join(left) + data[at:])
+                sizes.append(len(data))
+            runs = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), runs, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+
+    schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+    return rows.select("doc_id", "data", "ranges").mapInArrow(remove, schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without the passages that occur earlier."""
+    found = remove_repeats(spark, spark.read.parquet(table_path(tables_dir, "documents")))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
