@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from loanlake.session import broadcast_if_few, table_path, work_dir
 
 PASSAGE = 100
-GRAM = 8  # bytes hashed together
+GRAM = 32  # bytes hashed together, a multiple of 8; few unrelated texts share so many
 SPAN = PASSAGE - GRAM + 1  # such sequences in a passage
 TEXT_PART = 1 << 20  # bytes of a long document cut at a time
 SHARD_BYTES = 1 << 19  # text under one Burrows-Wheeler transform
+COMPARED_BYTES = 1 << 20  # text compared at a time, on average
 
 # A segment: hash it shares with others, hash of its bytes, document, text checksum, first passage,
 # number of passages, and whether passages may repeat within it.
@@ -42,16 +43,30 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, TEXT_PART + PASSAGE), _powers(_INVERSE, TEXT_PART + PASSAGE)
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each position on."""
+    eights = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
+    grams = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for i in range(0, GRAM, 8):
+        grams = (grams ^ eights[i:i + len(grams)]) * np.uint64(0xBF58476D1CE4E5B9)
+        grams ^= grams >> np.uint64(31)
+    grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+    return grams ^ grams >> np.uint64(32)
+
+
+def run_hashes(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of all passages that begin from ``starts`` up to ``ends``."""
+    up, down = (_UP, _DOWN) if len(grams) <= len(_UP) else (_powers(_BASE, len(grams)), _powers(_INVERSE, len(grams)))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * up[:len(grams)], dtype=np.uint64)])
+    return (sums[ends + SPAN - 1] - sums[starts]) * down[starts]
+
+
 def segments_of(data: bytes, doc: int, text: int) -> np.ndarray:
     """The segments of one document; none if it is shorter than a passage."""
     found = []
     for at in range(0, max(0, len(data) - PASSAGE + 1), TEXT_PART):
         part = np.frombuffer(data, np.uint8, min(len(data) - at, TEXT_PART + PASSAGE - 1), at)
-        grams = np.lib.stride_tricks.sliding_window_view(part, GRAM)
-        grams = np.ascontiguousarray(grams).view("<u8").ravel()
-        grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-        grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
-        grams ^= grams >> np.uint64(32)
+        grams = gram_hashes(part)
         least, width = grams, 1
         while 2 * width <= SPAN:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -59,9 +74,8 @@ def segments_of(data: bytes, doc: int, text: int) -> np.ndarray:
         least = np.minimum(least[:passages], least[SPAN - width:SPAN - width + passages])
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         ends = np.append(starts[1:], passages)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * _UP[:len(grams)], dtype=np.uint64)])
         rows = np.zeros(len(starts), SEGMENT)
-        rows["mark"], rows["bytes"] = least[starts], (sums[ends + SPAN - 1] - sums[starts]) * _DOWN[starts]
+        rows["mark"], rows["bytes"] = least[starts], run_hashes(grams, starts, ends)
         rows["doc"], rows["text"], rows["start"], rows["count"] = doc, text, starts + at, ends - starts
         spans = np.lib.stride_tricks.sliding_window_view(grams, SPAN)
         # The smallest hash moves within the segment only if it occurs in it more than once.
@@ -128,11 +142,67 @@ def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray,
     return place[rows], group
 
 
+def found_twice(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    out = np.zeros(len(hashes), bool)
+    out[order[1:]] = same
+    out[order[:-1]] |= same
+    return out
+
+
 def repeated_starts(texts: list[bytes]) -> np.ndarray:
-    """Marks each position of the 0-ended concatenation of ``texts`` whose passage also starts earlier."""
+    """Marks each position of the 0-ended concatenation of ``texts`` whose passage also starts earlier.
+
+    Passages whose first and last GRAM bytes stand together nowhere else can't repeat.  The others form
+    runs; a run equal to an earlier one repeats as a whole, and only runs that share some passages with
+    a different run, or within themselves, are left to the merged transforms.
+    """
+    sizes = np.array([len(text) + 1 for text in texts])
+    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+    out = np.zeros(len(data), bool)
+    inside = np.zeros(len(data) + 1, np.int64)
+    begins = np.cumsum(sizes) - sizes
+    whole = sizes > PASSAGE
+    np.add.at(inside, begins[whole], 1)
+    np.add.at(inside, (begins + sizes - PASSAGE)[whole], -1)
+    at = np.flatnonzero(np.cumsum(inside)[:-1])
+    if not len(at):
+        return out
+    grams = gram_hashes(data)
+    ends = grams * np.uint64(_BASE)
+    ends = ends[at] ^ grams[at + SPAN - 1]
+    twice = found_twice(ends)
+    at, ends = at[twice], ends[twice]
+    if not len(at):
+        return out
+    # The bytes between two texts keep their runs apart: no passage starts there.
+    new = np.concatenate([[True], at[1:] != at[:-1] + 1])
+    first = np.flatnonzero(new)
+    start, stop = at[first], at[np.append(first[1:], len(at)) - 1] + 1
+    hashes = run_hashes(grams, start, stop) ^ (stop - start).astype(np.uint64) * np.uint64(_BASE)
+    _, earliest = np.unique(hashes, return_index=True)
+    copy = np.ones(len(start), bool)
+    copy[earliest] = False
+    run = np.cumsum(new) - 1
+    out[at[copy[run]]] = True
+    kept = ~copy[run]
+    shared = np.zeros(len(start), bool)
+    shared[run[kept][found_twice(ends[kept])]] = True
+    left = np.flatnonzero(shared)
+    if len(left):
+        merged = merged_starts([data[start[i]:stop[i] + PASSAGE - 1] for i in left])
+        lengths = (stop - start)[left] + PASSAGE
+        moved = np.repeat(start[left] - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(merged))
+        out[moved[merged]] = True
+    return out
+
+
+def merged_starts(texts: list[np.ndarray]) -> np.ndarray:
+    """What :func:`repeated_starts` marks, by merged transforms alone."""
     shards, held, size = [], [], 0
     for text in texts:
-        held += [np.frombuffer(text, np.uint8).astype(np.uint16) + 1, np.zeros(1, np.uint16)]
+        held += [text.astype(np.uint16) + 1, np.zeros(1, np.uint16)]
         size += len(text) + 1
         if size >= SHARD_BYTES:
             shards.append(np.concatenate(held))
@@ -229,27 +299,40 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     differing = spark.read.parquet(f"{path}/differing")
     pieces = known.join(broadcast_if_few(differing), ["doc", "text_sum"]).select("doc", "text_sum", "data", F.explode("cuts").alias("cut"))
     piece = F.expr(f"substring(data, CAST(cut.start + 1 AS int), CAST(cut.count + {PASSAGE - 1} AS int))")
-    pieces = pieces.select("cut.mark", "doc", "text_sum", "cut.start", piece.alias("data")).repartition("mark")
+    size = differing.select(F.explode("cuts.count").alias("n")).agg(F.sum(F.col("n") + PASSAGE)).first()[0] or 0
+    groups = 1 + int(size) // COMPARED_BYTES
+    pieces = pieces.select(F.pmod(F.col("cut.mark"), F.lit(groups)).alias("group"), "doc", "text_sum", "cut.start", piece.alias("data"))
+    pieces = pieces.repartition(max(parts // 4, groups // 16), "group").sortWithinPartitions("group")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+        held, key = [], None
+        for batch in batches:
+            groups = batch.column(0).to_numpy()
+            bounds = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]])) if len(groups) else []
+            for start, end in zip(bounds, bounds[1:]):
+                if held and groups[start] != key:
+                    yield compare_pieces(pa.Table.from_batches(held))
+                    held = []
+                key = groups[start]
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield compare_pieces(pa.Table.from_batches(held))
+
+    def compare_pieces(table: pa.Table) -> pa.RecordBatch:
         doc, text, start = (table.column(i).to_numpy() for i in (1, 2, 3))
         data = table.column(4).to_pylist()
         order = np.lexsort((start, text, doc))
-        keep = np.concatenate([[True], (doc[order][1:] != doc[order][:-1]) | (text[order][1:] != text[order][:-1]) | (start[order][1:] != start[order][:-1])])
-        order = order[keep]
+        places = np.stack([doc, text, start])[:, order]
+        order = order[np.concatenate([[True], (places[:, 1:] != places[:, :-1]).any(axis=0)])]
         texts = [data[i] for i in order]
         found = np.concatenate([[0], repeated_starts(texts).astype(np.int8), [0]])
-        edges = np.flatnonzero(np.diff(found)).reshape(-1, 2)  # never across texts: their ends are unique
+        edges = np.flatnonzero(np.diff(found)).reshape(-1, 2)  # never across texts
         begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
         at = np.searchsorted(begins, edges[:, 0], "right") - 1
         rows = np.zeros(len(edges), SEGMENT)
         rows["doc"], rows["text"] = doc[order][at], text[order][at]
         rows["start"], rows["count"] = start[order][at] + edges[:, 0] - begins[at], edges[:, 1] - edges[:, 0]
-        yield _ranges(rows, 0)
+        return _ranges(rows, 0)
 
     pieces.mapInArrow(merge, RANGES).write.parquet(f"{path}/merged")
     every = segments.where("kind = 0").select("doc", "text_sum", "start", "count").union(
