@@ -293,16 +293,19 @@ def refine(
     return Refined(dedup_rows(refined, dedup_subset), profile)
 
 
-def clean_events(df: DataFrame, business: Sequence[str] | None = None) -> DataFrame:
+def clean_events(df: DataFrame, business: Sequence[str] | None = None, distinct: bool = True) -> DataFrame:
     """Silver rows of an already typed table: trim text, null ``nan``, drop empty rows, dedup.
 
+    Without ``distinct`` equal rows stay, which spares the shuffle of whole rows where copies
+    can't change the answer (a top row, a minimum or maximum, a distinct count).
+
     This is :func:`refine` for a table whose types are already settled (Bronze
     written by a typed source), without the profiling pass.
     """
     trimmed = trim_strings(df)
     if business is not None:
         trimmed = drop_empty_rows(trimmed, business, trimmed=True)
-    return dedup_rows(trimmed)
+    return dedup_rows(trimmed) if distinct else trimmed
 
 
 def string_schema(columns: Iterable[str]) -> T.StructType:

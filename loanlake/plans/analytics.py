@@ -8,7 +8,7 @@ from loanlake.operators import history
 from loanlake.operators.graph import loan_customer_components
 from loanlake.operators.markov import steady_state
 from loanlake.operators.model import fit_default_model, monthly_panel, score_current_book
-from loanlake.plans.common import loan_events, silver_events
+from loanlake.plans.common import loan_events, silver_event_copies, silver_events
 from loanlake.session import checkpoint_root
 
 
@@ -20,7 +20,7 @@ def customer_loan_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delinquency_steady_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-run share of loans per delinquency bucket under the observed roll rates."""
-    rates = history.roll_rates(history.month_end_state(silver_events(spark, tables_dir)))
+    rates = history.roll_rates(history.month_end_state(silver_event_copies(spark, tables_dir)))
     return steady_state(spark, rates)
 
 

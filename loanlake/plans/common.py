@@ -34,6 +34,11 @@ def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_events_of(loan_events(spark, tables_dir))
 
 
+def silver_event_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver loan events with their exact copies, for jobs whose answer copies can't change."""
+    return clean_events(loan_events(spark, tables_dir), business=list(EVENT_BUSINESS_COLUMNS), distinct=False)
+
+
 def silver_regions_of(bronze: DataFrame) -> DataFrame:
     """The Silver region dimension: trimmed text, exact duplicate rows kept once."""
     return dedup_rows(trim_strings(bronze))

@@ -55,7 +55,8 @@ def full_run(
     write_snapshot(refine(bronze_events, exclude=LINEAGE_COLUMNS).frame, paths.silver_events)
     bronze_regions = bronze.read_bronze(spark, paths.bronze_regions, bronze.REGION_LANDING_COLUMNS)
     write_snapshot(refine(bronze_regions, exclude=LINEAGE_COLUMNS).frame, paths.silver_regions)
-    silver_events = spark.read.parquet(paths.silver_events)
+    # A column with much junk stays text in Silver; the marts and the summary need it typed.
+    silver_events = bronze.coerce_event_types(spark.read.parquet(paths.silver_events))
     build_gold_marts(spark, silver_events, spark.read.parquet(paths.silver_regions), paths.marts)
     summary = summary_rows(
         bronze_events, silver_events, spark.read.parquet(f"{paths.marts}/loan_current_state"),

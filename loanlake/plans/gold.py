@@ -15,7 +15,7 @@ from loanlake.operators.enrich import (
     region_resolution,
 )
 from loanlake.operators.latest import latest_event_keys, latest_event_order, latest_per_key, tiebreak
-from loanlake.plans.common import region_reference, silver_events, silver_events_of, silver_regions
+from loanlake.plans.common import region_reference, silver_event_copies, silver_events, silver_events_of, silver_regions
 from loanlake.session import work_dir
 from loanlake.sources.sinks import write_snapshot
 
@@ -40,6 +40,10 @@ def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_events(silver_events(spark, tables_dir), silver_regions(spark, tables_dir))
 
 
+def enriched_event_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich_events(silver_event_copies(spark, tables_dir), silver_regions(spark, tables_dir))
+
+
 def gold_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver events with macro region, risk segment, cohort month, default flag and balance at risk."""
     return enriched_events(spark, tables_dir)
@@ -55,7 +59,7 @@ def loan_cohort_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loan_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state mart, written as a whole snapshot and read back."""
     path = f"{work_dir(spark, 'gold')}/loan_current_state"
-    write_snapshot(current_state_mart(enriched_events(spark, tables_dir)), path)
+    write_snapshot(current_state_mart(enriched_event_copies(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -98,7 +102,7 @@ def cohort_metrics_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_state_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current book per (macro_region, risk_segment): loans, loans in default, balances."""
-    state = current_state_mart(enriched_events(spark, tables_dir))
+    state = current_state_mart(enriched_event_copies(spark, tables_dir))
     real = F.col("loan_id").isNotNull()
     return state.groupBy("macro_region", "risk_segment").agg(
         F.count_if(real).cast("bigint").alias("loans"),
@@ -110,7 +114,7 @@ def current_state_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_text_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw region spelling of the events, its dimension region and its event count."""
-    from loanlake.plans.common import loan_events
+    from loanlake.plans.common import loan_events, silver_event_copies
 
     events = loan_events(spark, tables_dir)
     counts = events.groupBy("region").agg(F.count(F.lit(1)).alias("events"))
@@ -153,7 +157,7 @@ def cohort_metrics_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_state_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loan's latest event with its region resolved and classified by the latest load."""
-    latest = latest_per_key(silver_events(spark, tables_dir), ["loan_id"], latest_event_order)
+    latest = latest_per_key(silver_event_copies(spark, tables_dir), ["loan_id"], latest_event_order)
     enriched = enrich_resolved(latest, region_reference(spark, tables_dir))
     return enriched.select(
         "loan_id", "event_id", "event_time", "region", "resolved_region", "macro_region",

@@ -7,24 +7,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.operators import history
-from loanlake.plans.common import silver_events
+from loanlake.plans.common import silver_event_copies, silver_events
 
 AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59, 999999)
 
 
 def portfolio_snapshot_asof(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Each loan's latest event at or before the as-of time."""
-    return history.state_as_of(silver_events(spark, tables_dir), as_of)
+    return history.state_as_of(silver_event_copies(spark, tables_dir), as_of)
 
 
 def month_end_loan_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loan's latest event in every month in which it has events (the monthly panel)."""
-    return history.month_end_state(silver_events(spark, tables_dir))
+    return history.month_end_state(silver_event_copies(spark, tables_dir))
 
 
 def loan_level_default_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event month: loans with events, loans with an event in default, and their ratio."""
-    return history.loan_level_default_rate(silver_events(spark, tables_dir))
+    return history.loan_level_default_rate(silver_event_copies(spark, tables_dir))
 
 
 def delinquency_bucket_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,17 +34,17 @@ def delinquency_bucket_distribution(spark: SparkSession, tables_dir: str) -> Dat
 
 def roll_rate_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transitions of loans between delinquency buckets from one calendar month to the next."""
-    return history.roll_rates(history.month_end_state(silver_events(spark, tables_dir)))
+    return history.roll_rates(history.month_end_state(silver_event_copies(spark, tables_dir)))
 
 
 def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative share of each first-event-month vintage defaulted by every month on book."""
-    return history.vintage_curves(silver_events(spark, tables_dir))
+    return history.vintage_curves(silver_event_copies(spark, tables_dir))
 
 
 def first_default_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each defaulted loan's first event in default and the days since its first event."""
-    return history.first_default_events(silver_events(spark, tables_dir))
+    return history.first_default_events(silver_event_copies(spark, tables_dir))
 
 
 def cured_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_loans_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten loans with the largest current outstanding balance."""
-    return history.top_loans_by_balance(silver_events(spark, tables_dir))
+    return history.top_loans_by_balance(silver_event_copies(spark, tables_dir))
 
 
 def rule_violations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlake.operators.lineage import run_time_literal
 from loanlake.session import prepare
-from loanlake.sources.landing import DEFAULT_MAX_FIELDS, csv_fields, parse_landing, stamp_landing
+from loanlake.sources.landing import DEFAULT_MAX_FIELDS, csv_fields, header_width, parse_landing, stamp_landing
 
 
 def landing_stream(
@@ -27,7 +27,10 @@ def landing_stream(
     max_files_per_trigger: int = 16,
     max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> DataFrame:
-    """A streaming DataFrame of stamped Bronze text rows from a landing folder."""
+    """A streaming DataFrame of stamped Bronze text rows from a landing folder.
+
+    A header of more than ``max_fields`` cells stops the stream with an error, so no column is lost.
+    """
     prepare(spark)
     files = (
         spark.readStream.format("text")
@@ -37,7 +40,10 @@ def landing_stream(
         .load(landing_folder)
         .select(F.split(F.col("value"), "\r?\n", -1).alias("__lines"), F.col("_metadata.file_name").alias("__name"))
     )
-    with_header = csv_fields(files.withColumn("header_line", F.col("__lines")[0]), "header_line", max_fields, "header")
+    header = F.col("__lines")[0]
+    wide = F.raise_error(F.concat(F.lit(f"header wider than {max_fields} fields in "), F.col("__name"))).cast("string")
+    checked = files.withColumn("header_line", F.when(header_width(header) > max_fields, wide).otherwise(header))
+    with_header = csv_fields(checked, "header_line", max_fields, "header")
     lines = with_header.select(
         "__name", "header", F.posexplode("__lines").alias("__idx", "line")
     ).withColumn("is_header", F.col("__idx") == 0)

@@ -112,3 +112,41 @@ def test_parquet_tree_widens_types(spark, scratch):
     with pytest.raises(FileNotFoundError):
         os.makedirs(f"{scratch}/none")
         read_parquet_tree(spark, f"{scratch}/none")
+
+
+def write_landing(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w") as out:
+        out.write(text)
+
+
+def test_landing_keeps_every_column(spark, scratch):
+    names = [f"c{i}" for i in range(70)]
+    write_landing(f"{scratch}/wide", "a.csv", ",".join(names) + "\n" + ",".join(map(str, range(70))) + "\n")
+    row = read_landing(spark, f"{scratch}/wide").first()
+    assert [row[n] for n in names] == [str(i) for i in range(70)]
+
+
+def test_landing_names_nameless_and_repeated_cells(spark, scratch):
+    write_landing(f"{scratch}/odd", "a.csv", "\n,a,a,b\n0,1,2,3\n")
+    row = read_landing(spark, f"{scratch}/odd").first()
+    assert (row["Unnamed: 0"], row["a"], row["a.1"], row["b"]) == ("0", "1", "2", "3")
+
+
+def test_landing_refuses_files_spark_would_skip(spark, scratch):
+    write_landing(f"{scratch}/hidden", "_a.csv", "a\n1\n")
+    with pytest.raises(ValueError, match="_a.csv"):
+        read_landing(spark, f"{scratch}/hidden")
+
+
+def test_bronze_keeps_columns_added_later(spark, scratch):
+    for day, columns in (("2024-01-01", "'1' AS a"), ("2024-01-02", "'2' AS a, 'new' AS b")):
+        rows = spark.sql(f"SELECT {columns}, TIMESTAMP_NTZ '{day} 00:00:00' AS ingest_timestamp, 's' AS source_system, 'FACT' AS ingest_type, 'f' AS source_file")
+        rows.write.parquet(f"{scratch}/bronze/ingest_date={day}")
+    got = {(r["a"], r["b"]) for r in bronze.read_bronze(spark, f"{scratch}/bronze").collect()}
+    assert got == {("1", None), ("2", "new")}
+
+
+def test_typed_event_columns_keep_their_values(spark):
+    row = bronze.coerce_event_types(spark.sql("SELECT TIMESTAMP_NTZ '2024-01-05 10:00:00.123456' AS event_time, 'n.a.' AS days_past_due")).first()
+    assert row["event_time"].microsecond == 123456 and row["days_past_due"] is None
