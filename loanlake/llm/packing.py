@@ -47,17 +47,17 @@ def balance(sizes: np.ndarray, windows: int) -> np.ndarray:
         _, _, others, other_nodes = heapq.heappop(heap)
         shared = max(0, len(sums) + len(others) - windows)
         if shared:
-            # The smallest sums on one side meet the largest of the other that find no empty window.
-            left, right = len(sums) - shared, slice(0, shared)
+            # With empty windows counted as zero, only the smallest sums of either side meet.
+            left, right = len(sums) - shared, len(others) - shared
             merged = np.arange(made, made + shared)
             if made + shared > len(parent):
                 parent = np.concatenate([parent, np.full(max(len(parent), shared), -1)])
             made += shared
             parent[nodes[left:]] = merged
-            parent[other_nodes[right][::-1]] = merged
-            both = sums[left:] + others[right][::-1]
-            sums = np.concatenate([sums[:left], both, others[shared:]])
-            nodes = np.concatenate([nodes[:left], merged, other_nodes[shared:]])
+            parent[other_nodes[right:][::-1]] = merged
+            both = sums[left:] + others[right:][::-1]
+            sums = np.concatenate([sums[:left], both, others[:right]])
+            nodes = np.concatenate([nodes[:left], merged, other_nodes[:right]])
         else:
             sums, nodes = np.concatenate([sums, others]), np.concatenate([nodes, other_nodes])
         order = np.argsort(-sums, kind="stable")
