@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlake.operators.cleaning import refine
+from loanlake.operators.quality import with_quarantine_reasons
 from loanlake.plans import bronze
 from loanlake.plans.gold import build_gold_marts
 from loanlake.plans.report import summary_rows
-from loanlake.schema import LANDING_EVENT_COLUMNS, LINEAGE_COLUMNS
+from loanlake.plans.silver import refine_to_table
+from loanlake.schema import LANDING_EVENT_COLUMNS
 from loanlake.session import prepare
-from loanlake.sources.parquet_tree import optional_scan
 from loanlake.sources.sinks import write_snapshot
 
 
@@ -45,22 +45,27 @@ def full_run(
     paths: FlowPaths,
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Ingest both sources, refine them, build both marts and the run summary; return the summary."""
+    """Ingest both sources, refine them, build both marts and the run summary; return the summary.
+
+    Silver rows that break a business rule or miss a critical field are also listed, with their
+    reasons, in the quarantine table, which the summary counts.
+    """
     prepare(spark)
     system, kind = bronze.EVENT_SOURCE
     bronze.ingest_to_bronze(spark, event_landing, paths.bronze_events, system, kind, run_time, LANDING_EVENT_COLUMNS)
     system, kind = bronze.REGION_SOURCE
     bronze.ingest_to_bronze(spark, region_landing, paths.bronze_regions, system, kind, run_time, bronze.REGION_LANDING_COLUMNS)
     bronze_events = bronze.read_bronze(spark, paths.bronze_events, LANDING_EVENT_COLUMNS)
-    write_snapshot(refine(bronze_events, exclude=LINEAGE_COLUMNS).frame, paths.silver_events)
+    refined = refine_to_table(spark, bronze_events, paths.silver_events)
     bronze_regions = bronze.read_bronze(spark, paths.bronze_regions, bronze.REGION_LANDING_COLUMNS)
-    write_snapshot(refine(bronze_regions, exclude=LINEAGE_COLUMNS).frame, paths.silver_regions)
+    regions = refine_to_table(spark, bronze_regions, paths.silver_regions)
     # A column with much junk stays text in Silver; the marts and the summary need it typed.
-    silver_events = bronze.coerce_event_types(spark.read.parquet(paths.silver_events))
-    build_gold_marts(spark, silver_events, spark.read.parquet(paths.silver_regions), paths.marts)
+    silver_events = bronze.coerce_event_types(refined)
+    write_snapshot(with_quarantine_reasons(silver_events).where("quarantined"), paths.quarantine)
+    build_gold_marts(spark, silver_events, regions, paths.marts)
     summary = summary_rows(
         bronze_events, silver_events, spark.read.parquet(f"{paths.marts}/loan_current_state"),
-        optional_scan(spark, paths.quarantine, "event_id bigint"),
+        spark.read.parquet(paths.quarantine),
     )
     write_snapshot(summary, paths.summary)
     return spark.read.parquet(paths.summary)

@@ -26,11 +26,17 @@ from loanlake.sources.sinks import write_snapshot
 
 
 def refine_to_table(spark: SparkSession, bronze: DataFrame, path: str, lineage=LINEAGE_COLUMNS) -> DataFrame:
-    """Refine a Bronze table and replace the Silver table at ``path``; return it read back."""
+    """Refine a Bronze table and replace the Silver table at ``path``; return it read back.
+
+    The row counts before and after cleaning are written beside it, to ``<path>_row_counts``.
+    """
     present_lineage = [c for c in lineage if c in bronze.columns]
     result = refine(bronze, exclude=present_lineage)
     write_snapshot(result.frame, path)
-    return spark.read.parquet(path)
+    silver = spark.read.parquet(path)
+    before = F.lit(result.profile.rows).cast("long").alias("rows_before")
+    write_snapshot(silver.agg(before, F.count(F.lit(1)).alias("rows_after")), f"{path}_row_counts")
+    return silver
 
 
 def silver_refine_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key even where the next step groups by the same key and needs a shuffle for it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

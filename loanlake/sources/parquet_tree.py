@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,65 +42,79 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def _leaf_dirs(spark: SparkSession, root: str) -> tuple[list[str], bool]:
-    """Partition folders (``k=v``) below root, and whether root itself holds Parquet files."""
-    leaves: list[str] = []
-    root_has_files = False
-    stack = [root]
+@dataclass
+class ParquetFolder:
+    """A folder that holds Parquet files itself."""
+
+    files: list[str]
+    paths: list[str]  # what to read for just this folder: itself, or its files if more folders lie below
+    base: str | None  # the folder above its first ``key=value`` folder
+    keys: tuple[str, ...]
+
+
+def _hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
+def _parquet_folders(spark: SparkSession, root: str) -> list[ParquetFolder]:
+    """All folders with Parquet files from ``root`` down, partitions and plain subfolders alike."""
+    found: list[ParquetFolder] = []
+    stack: list[tuple[str, str | None, tuple[str, ...]]] = [(root, None, ())]
     while stack:
-        folder = stack.pop()
-        children = list_children(spark, folder)
-        has_files = any(not d and n.endswith(".parquet") and not n.startswith(("_", ".")) for _, n, d in children)
-        sub = [p for p, n, d in children if d and "=" in n and not n.startswith(("_", "."))]
-        if has_files:
-            if folder == root:
-                root_has_files = True
+        folder, base, keys = stack.pop()
+        shown = [child for child in list_children(spark, folder) if not _hidden(child[1])]
+        below = [(path, name) for path, name, is_dir in shown if is_dir]
+        files = sorted(path for path, name, is_dir in shown if not is_dir and name.endswith(".parquet"))
+        if files:
+            found.append(ParquetFolder(files, files if below else [folder], base, keys))
+        for path, name in below:
+            if "=" in name:
+                stack.append((path, base or folder, (*keys, name.split("=")[0])))
             else:
-                leaves.append(folder)
-        stack.extend(sub)
-    return sorted(leaves), root_has_files
+                stack.append((path, base, keys))
+    return sorted(found, key=lambda f: f.files)
+
+
+def _stored_schemas(spark: SparkSession, folder: ParquetFolder) -> list[tuple[list[str], T.StructType]]:
+    """The merged schema of a folder's files, or each file's own where their types conflict."""
+    try:
+        return [(folder.paths, spark.read.option("mergeSchema", True).parquet(*folder.paths).schema)]
+    except (PySparkException, Py4JJavaError) as err:
+        if "CANNOT_MERGE" not in str(err):
+            raise
+        return [([file], spark.read.parquet(file).schema) for file in folder.files]
 
 
 def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every Parquet file below ``root`` as one table, aligned by column name.
 
-    Partitions are grouped by their stored schema (one footer read per
-    partition folder, done concurrently); each group is read once and cast to
-    the widened common schema, then the groups are unioned by name.  Partition
-    columns come from the folder names.  Finding no Parquet file is an error.
+    Folders are grouped by their stored schema (read concurrently) and their
+    partition keys; each group is read once and cast to the widened common
+    schema, then the groups are unioned by name.  Partition columns come from
+    the folder names and are null for files outside such folders.  Finding no
+    Parquet file is an error.
     """
-    leaves, root_has_files = _leaf_dirs(spark, root)
-    if root_has_files:
-        leaves = [root] + leaves
-    if not leaves:
+    folders = _parquet_folders(spark, root)
+    if not folders:
         raise FileNotFoundError(f"no Parquet files below {root}")
     with ThreadPoolExecutor(max_workers=16) as pool:
-        schemas = list(pool.map(lambda d: spark.read.parquet(d).schema, leaves))
-    groups: dict[str, list[str]] = {}
-    by_key: dict[str, T.StructType] = {}
-    for folder, schema in zip(leaves, schemas):
-        key = json.dumps(schema.jsonValue(), sort_keys=True)
-        groups.setdefault(key, []).append(folder)
-        by_key[key] = schema
-    target: dict[str, T.DataType] = {}
-    for schema in by_key.values():
-        for field in schema.fields:
-            target[field.name] = widen(target[field.name], field.dataType) if field.name in target else field.dataType
-    partition_cols: list[str] = []
+        schemas = list(pool.map(lambda folder: _stored_schemas(spark, folder), folders))
+    groups: dict[tuple, list[str]] = {}
+    stored: dict[str, T.StructType] = {}
+    for folder, parts in zip(folders, schemas):
+        for paths, schema in parts:
+            kind = json.dumps(schema.jsonValue(), sort_keys=True)
+            stored[kind] = schema
+            groups.setdefault((kind, folder.base, folder.keys), []).extend(paths)
     frames = []
-    for key, folders in groups.items():
-        df = spark.read.option("basePath", root).parquet(*folders)
-        stored = {f.name for f in by_key[key].fields}
-        partition_cols = [c for c in df.columns if c not in stored and c not in partition_cols] or partition_cols
-        frames.append(df)
-    data_cols = [f.name for s in by_key.values() for f in s.fields]
-    ordered = list(dict.fromkeys(data_cols))
-    out = None
-    for df in frames:
-        cols = [
-            (F.col(c).cast(target[c]) if c in df.columns else F.lit(None).cast(target[c])).alias(c)
-            for c in ordered
-        ] + [F.col(c) for c in partition_cols if c in df.columns]
-        part = df.select(*cols)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    for (kind, base, _), paths in groups.items():
+        reader = spark.read.schema(stored[kind])
+        frames.append((reader.option("basePath", base) if base else reader).parquet(*paths))
+    types: dict[str, T.DataType] = {}
+    for field in [f for schema in stored.values() for f in schema] + [f for df in frames for f in df.schema]:
+        types[field.name] = widen(types[field.name], field.dataType) if field.name in types else field.dataType
+    aligned = [
+        df.select(*[(F.col(f"`{c}`") if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+        for df in frames
+    ]
+    return reduce(DataFrame.unionByName, aligned)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from loanlake.plans import bronze
 from loanlake.plans.export import exported_file_rows
+from loanlake.plans.silver import refine_to_table
 from loanlake.sources.landing import read_landing
 from loanlake.sources.parquet_tree import read_parquet_tree
 from loanlake.sources.sinks import export_chunked_csv, read_exported_csv
-from loanlake.streaming import ingest
+from loanlake.streaming import ingest, marts
 
 
 def write(path, text):
@@ -150,3 +151,39 @@ def test_bronze_keeps_columns_added_later(spark, scratch):
 def test_typed_event_columns_keep_their_values(spark):
     row = bronze.coerce_event_types(spark.sql("SELECT TIMESTAMP_NTZ '2024-01-05 10:00:00.123456' AS event_time, 'n.a.' AS days_past_due")).first()
     assert row["event_time"].microsecond == 123456 and row["days_past_due"] is None
+
+
+def test_parquet_tree_reads_plain_subfolders_and_mixed_partitions(spark, scratch):
+    root = f"{scratch}/tree"
+    spark.sql("SELECT 1L AS id").write.parquet(f"{root}/old/january")
+    spark.sql("SELECT 2L AS id").write.parquet(f"{root}/d=2024-01-01")
+    spark.sql("SELECT 3L AS id, 'x' AS note").write.mode("append").parquet(f"{root}/d=2024-01-01")
+    spark.sql("SELECT 'four' AS id").write.parquet(f"{root}/d=2024-01-02")
+    spark.sql("SELECT 5L AS id").write.mode("append").parquet(f"{root}/d=2024-01-02")
+    spark.sql("SELECT 6L AS id").write.mode("append").parquet(root)
+    got = sorted((r["id"], r["note"], str(r["d"])) for r in read_parquet_tree(spark, root).collect())
+    assert got == [
+        ("1", None, "None"), ("2", None, "2024-01-01"), ("3", "x", "2024-01-01"),
+        ("5", None, "2024-01-02"), ("6", None, "None"), ("four", None, "2024-01-02"),
+    ]
+
+
+def test_silver_stream_keeps_late_loads(spark, scratch):
+    def load(day, *ids):
+        rows = spark.createDataFrame([(i, f" loan {i}") for i in ids], "event_id bigint, loan_id string")
+        stamped = rows.selectExpr("*", f"TIMESTAMP_NTZ '{day} 00:00:00' AS ingest_timestamp", f"DATE '{day}' AS ingest_date")
+        stamped.coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        return stamped.schema
+
+    writer = marts.SilverWriter(f"{scratch}/out")
+    # The newest load comes first; the last one repeats a row and brings one copy of its own.
+    for day, ids in (("2024-03-01", (1, 2, 2)), ("2024-01-01", (1, 3)), ("2024-03-01", (2, 4, 4))):
+        stream = marts.silver_stream(marts.event_stream(spark, f"{scratch}/source", load(day, *ids)))
+        marts.run_to_completion(marts.start_batch_writer(stream, writer, f"{scratch}/checkpoint"))
+    got = sorted((str(r["ingest_date"]), r["loan_id"]) for r in writer.read(spark, ["ingest_date", "loan_id"]).collect())
+    assert got == [("2024-01-01", "loan 1"), ("2024-01-01", "loan 3"), ("2024-03-01", "loan 1"), ("2024-03-01", "loan 2"), ("2024-03-01", "loan 4")]
+
+
+def test_refinement_stores_row_counts(spark, scratch):
+    refine_to_table(spark, spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'a'), (2, 'b') AS t(id, name)"), f"{scratch}/silver")
+    assert tuple(spark.read.parquet(f"{scratch}/silver_row_counts").first()) == (3, 2)
