@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from loanlake.llm.labelled import fit_scale, held_out, training_sample
 from loanlake.session import table_path
 
-NGRAMS = (3, 4, 5)
+NGRAMS = (4, 5, 6)
 BUCKETS = 1 << 16
 DIMENSIONS = 4
-WINDOW, STRIDE = 160, 80
+WINDOW, STRIDE = 400, 200
 TRAINING_ROWS = 2_000  # of each class
 TOXIC_SCORE = 0.3
+# Likelihood ratio from which an n-gram counts as telling; chance alone reaches it once in 16,000 n-grams.
+TELLING = 16.0
 
 # ASCII other than letters and digits separates words.
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
@@ -77,38 +79,56 @@ def _parts(text: str, size: int = 1 << 20) -> list[str]:
     return [text[i:i + size + WINDOW] for i in range(0, max(1, len(text)), size)]
 
 
-def _fit_windows(windows: np.ndarray, labels: np.ndarray, epochs: int = 8, seed: int = 3) -> tuple[np.ndarray, float]:
-    """Trains n-gram vectors and softmax weights together; ``windows`` holds buckets, one row each."""
+def telling_ngrams(buckets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The buckets that occur in more toxic than clean texts beyond what chance gives (likelihood ratio).
+
+    Most n-grams of a toxic text are harmless, and a small sample would tie the label to those.
+    """
+    seen = np.zeros((2, BUCKETS + 1))
+    for found, label in zip(buckets, labels):
+        seen[label, np.unique(found)] += 1
+    texts = np.bincount(labels, minlength=2)[:, None]
+    share = seen.sum(axis=0) / texts.sum()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.nan_to_num(seen * np.log(seen / (texts * share))) + np.nan_to_num((texts - seen) * np.log((texts - seen) / (texts * (1 - share))))
+    telling = (2 * ratio.sum(axis=0) > TELLING) & (seen[1] / texts[1] > seen[0] / texts[0])
+    return np.flatnonzero(telling[:BUCKETS])
+
+
+def _fit_windows(
+    windows: np.ndarray, sizes: np.ndarray, labels: np.ndarray, ngrams: int, epochs: int = 30, seed: int = 3
+) -> tuple[np.ndarray, float]:
+    """Trains n-gram vectors and softmax weights together.
+
+    ``windows`` numbers the n-grams of each window, ``ngrams`` standing for any without a vector;
+    ``sizes`` counts all n-grams of a window.  Gives each n-gram's share of the toxic logit, and the bias.
+    """
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
-    vectors[BUCKETS] = 0
-    softmax, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
-    state = [np.full(x.shape, 1e-8, np.float32) for x in (vectors, softmax, bias)]
-    counts = np.maximum(1, (windows < BUCKETS).sum(axis=1, keepdims=True)).astype(np.float32)
-    balance = np.where(labels == 1, 0.5 / max(1e-9, labels.mean()), 0.5 / max(1e-9, 1 - labels.mean())).astype(np.float32)
+    vectors = rng.normal(0, 0.1, (ngrams, DIMENSIONS))
+    softmax, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
+    state = [np.full(x.shape, 1e-8) for x in (vectors, softmax, bias)]
+    balance = np.where(labels == 1, 0.5 / max(1e-9, labels.mean()), 0.5 / max(1e-9, 1 - labels.mean()))
     for _ in range(epochs):
         order = rng.permutation(len(windows))
-        for at in range(0, len(order), 512):
-            rows = order[at:at + 512]
-            x = windows[rows]
-            mean = vectors[x].sum(axis=1) / counts[rows]
+        for at in range(0, len(order), 256):
+            rows = order[at:at + 256]
+            cells = windows[rows] + (ngrams + 1) * np.arange(len(rows))[:, None]
+            bags = np.bincount(cells.ravel(), minlength=len(rows) * (ngrams + 1)).reshape(len(rows), -1)[:, :ngrams]
+            bags = bags / np.maximum(1, sizes[rows])[:, None]
+            mean = bags @ vectors
             scores = mean @ softmax + bias
             p = np.exp(scores - scores.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
             p[np.arange(len(rows)), labels[rows]] -= 1
             p *= (balance[rows] / len(rows))[:, None]
-            spread = (p @ softmax.T) / counts[rows]
-            flat, wide = x.ravel(), np.repeat(spread, x.shape[1], axis=0)
-            down = np.stack([np.bincount(flat, wide[:, d], BUCKETS + 1) for d in range(DIMENSIONS)], axis=1).astype(np.float32)
-            down[BUCKETS] = 0
-            for value, gradient, seen, rate in zip((vectors, softmax, bias), (down, mean.T @ p, p.sum(axis=0)), state, (0.3, 0.1, 0.1)):
+            for value, gradient, seen, rate in zip((vectors, softmax, bias), (bags.T @ (p @ softmax.T), mean.T @ p, p.sum(axis=0)), state, (0.3, 0.1, 0.1)):
                 seen += gradient * gradient
                 value -= rate * gradient / np.sqrt(seen)
     return vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
 def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
-    """Fits on whole-text labels: first all windows of a toxic text count as toxic, then only its worst.
+    """Fits on whole-text labels: of a toxic text only the worst window counts as toxic.
 
     A fifth of the texts is kept aside to calibrate the scores.  Without both classes every text
     scores the share of toxic texts (0 without any labels).
@@ -117,29 +137,28 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean(), 1e-6, 1 - 1e-6)) if len(labels) else 1e-6
         return ToxicityModel(np.zeros(BUCKETS + 1), float(np.log(share / (1 - share))))
-    rng = np.random.default_rng(5)
     buckets = [ngram_buckets(t) for t in texts]
-
-    def window(i: int, start: int) -> np.ndarray:
-        part = buckets[i][start:start + WINDOW]
-        return np.pad(part, ((0, WINDOW - len(part)), (0, 0)), constant_values=BUCKETS).ravel()
-
     aside = np.arange(len(texts)) % 5 == 4
     if len(set(labels[~aside].tolist())) < 2 or len(set(labels[aside].tolist())) < 2:
         aside[:] = False
     train = np.flatnonzero(~aside)
-    model = None
+    telling = telling_ngrams([buckets[i] for i in train], labels[train])
+    number = np.full(BUCKETS + 1, len(telling))
+    number[telling] = np.arange(len(telling))
+    # The first windows are those with most telling n-grams.
+    model = ToxicityModel(number < len(telling), 0.0)
     for _ in range(3):
-        rows, marks = [], []
+        rows, sizes, marks = [], [], []
         for i in train:
             starts = window_starts(len(buckets[i]))
-            if model is None:
-                chosen = starts if len(starts) <= 6 else rng.choice(starts, 6, replace=False)
-            else:
-                chosen = starts[np.argsort(-model.logits(buckets[i]), kind="stable")[: 1 if labels[i] else 6]]
-            rows += [window(i, s) for s in chosen]
-            marks += [labels[i]] * len(chosen)
-        model = ToxicityModel(*_fit_windows(np.array(rows), np.array(marks)))
+            for start in starts[np.argsort(-model.logits(buckets[i]), kind="stable")[: 1 if labels[i] else 6]]:
+                part = buckets[i][start:start + WINDOW]
+                rows.append(np.pad(number[part], ((0, WINDOW - len(part)), (0, 0)), constant_values=len(telling)).ravel())
+                sizes.append((part < BUCKETS).sum())
+                marks.append(labels[i])
+        weights = np.zeros(BUCKETS + 1)
+        weights[telling], bias = _fit_windows(np.array(rows), np.array(sizes), np.array(marks), len(telling))
+        model = ToxicityModel(weights, bias)
     use = np.flatnonzero(aside) if aside.any() else train
     logits = np.array([model.logits(buckets[i]).max() for i in use])
     model.scale, model.shift = fit_scale(logits, labels[use])
