@@ -134,6 +134,16 @@ def test_landing_names_nameless_and_repeated_cells(spark, scratch):
     assert (row["Unnamed: 0"], row["a"], row["a.1"], row["b"]) == ("0", "1", "2", "3")
 
 
+def test_landing_reads_exported_files_with_line_breaks(spark, scratch):
+    # Made-up notes with what a line-by-line reader would cut.
+    rows = [("1", "two\nlines, \"quoted\""), ("2", None), ("3", "a\n\nb"), ("4", "plain")]
+    export_chunked_csv(spark.createDataFrame(rows, "id string, note string"), f"{scratch}/export", 2)
+    write_landing(f"{scratch}/export", "other order.csv", '\nnote,id\n"x\ny",5\n')
+    assert bronze.ingest_to_bronze(spark, f"{scratch}/export", f"{scratch}/bronze", "s", "FACT", line_breaks_in_fields=True)
+    got = bronze.read_bronze(spark, f"{scratch}/bronze").select("id", "note").collect()
+    assert sorted(map(tuple, got)) == [*rows, ("5", "x\ny")]
+
+
 def test_landing_refuses_files_spark_would_skip(spark, scratch):
     write_landing(f"{scratch}/hidden", "_a.csv", "a\n1\n")
     with pytest.raises(ValueError, match="_a.csv"):
