@@ -36,14 +36,20 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
     return found.drop_duplicates("doc_id")[["text", "label"]].reset_index(drop=True)
 
 
-def fit_scale(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Scale and shift that turn logits into probabilities (logistic regression, lightly held to 1 and 0)."""
+def fit_scale(logits: np.ndarray, labels: np.ndarray, share: float | None = None) -> tuple[float, float]:
+    """Scale and shift that turn logits into probabilities (logistic regression, lightly held to 1 and 0).
+
+    ``share`` is the true share of label 1, where that of ``labels`` differs.
+    """
+    mean = labels.mean()
+    share = mean if share is None else share
+    weight = np.where(labels == 1, share / max(mean, 1e-9), (1 - share) / max(1 - mean, 1e-9))
     spread = max(1e-6, float(logits.std()))
     x, centre, w = (logits - logits.mean()) / spread, float(logits.mean()), np.array([1.0, 0.0])
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(w[0] * x + w[1], -30, 30)))
-        gradient = np.array([((p - labels) * x).sum() + 0.01 * w[0], (p - labels).sum() + 0.01 * w[1]])
-        v = p * (1 - p)
+        off, v = weight * (p - labels), weight * p * (1 - p)
+        gradient = np.array([(off * x).sum() + 0.01 * w[0], off.sum() + 0.01 * w[1]])
         hessian = np.array([[(v * x * x).sum() + 0.01, (v * x).sum()], [(v * x).sum(), v.sum() + 0.01]])
         w = w - np.clip(np.linalg.solve(hessian, gradient), -2, 2)
     return w[0] / spread, w[1] - w[0] * centre / spread

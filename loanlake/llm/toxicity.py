@@ -127,11 +127,12 @@ def _fit_windows(
     return vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
+def fit_toxicity(texts: list[str], labels: np.ndarray, share: float | None = None) -> ToxicityModel:
     """Fits on whole-text labels: of a toxic text only the worst window counts as toxic.
 
-    A fifth of the texts is kept aside to calibrate the scores.  Without both classes every text
-    scores the share of toxic texts (0 without any labels).
+    A fifth of the texts is kept aside to calibrate the scores.  ``share`` is the true share of toxic
+    texts, where the sample's differs.  Without both classes every text scores the share of toxic
+    texts (0 without any labels).
     """
     labels = np.asarray(labels, np.int64)
     if len(set(labels.tolist())) < 2:
@@ -161,13 +162,16 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         model = ToxicityModel(weights, bias)
     use = np.flatnonzero(aside) if aside.any() else train
     logits = np.array([model.logits(buckets[i]).max() for i in use])
-    model.scale, model.shift = fit_scale(logits, labels[use])
+    model.scale, model.shift = fit_scale(logits, labels[use], share)
     return model
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> ToxicityModel:
     sample = training_sample(docs, labels, "toxic", rows_per_class)
-    return fit_toxicity(sample.text.tolist(), sample.label.to_numpy())
+    # The sample's mix of classes depends on how many rows there are; a score has to mean the same at every size.
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+    share = known.agg(F.avg("toxic")).first()[0]
+    return fit_toxicity(sample.text.tolist(), sample.label.to_numpy(), share)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
