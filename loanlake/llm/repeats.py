@@ -4,7 +4,8 @@ A passage is a string of PASSAGE bytes.  Each document is cut into segments by t
 short byte sequences within a passage's length; equal passages have the same smallest hash, so they
 meet in the shard of that hash.  Segments that are equal as a whole settle all their passages at
 once.  What is left are segments that share a hash and differ somewhere, at the edges of copied
-text: they are compared suffix by suffix.  Each shard's Burrows-Wheeler transform is built apart, and
+text: they are compared suffix by suffix.  Where very many segments share a hash, as around boilerplate,
+they are first cut into single passages, which are dealt by their own hashes.  Each shard's Burrows-Wheeler transform is built apart, and
 the transforms are merged by refining their interleaving one character at a time.  After PASSAGE
 steps the suffixes that share a prefix of that length stand side by side, without a common sort.
 """
@@ -12,6 +13,7 @@ steps the suffixes that share a prefix of that length stand side by side, withou
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ SPAN = PASSAGE - GRAM + 1  # such sequences in a passage
 TEXT_PART = 1 << 20  # bytes of a long document cut at a time
 SHARD_BYTES = 1 << 19  # text under one Burrows-Wheeler transform
 COMPARED_BYTES = 1 << 20  # text compared at a time, on average
+MARK_BYTES = 1 << 17  # differing text under one mark that is compared whole
+DEALT_ROWS = 1_000_000  # segments settled at a time
 
 # A segment: hash it shares with others, hash of its bytes, document, text checksum, first passage,
 # number of passages, and whether passages may repeat within it.
@@ -84,6 +88,16 @@ def segments_of(data: bytes, doc: int, text: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, SEGMENT)
 
 
+def passages_of(data: bytes, doc: int, text: int, start: int) -> np.ndarray:
+    """Every passage of a piece of a document as a segment of its own, marked by a hash of all its bytes."""
+    grams = gram_hashes(np.frombuffer(data, np.uint8))
+    at = np.arange(len(data) - PASSAGE + 1)
+    rows = np.zeros(len(at), SEGMENT)
+    rows["mark"], rows["bytes"] = run_hashes(grams, at, at + 1), grams[at] * np.uint64(_BASE) ^ grams[at + SPAN - 1]
+    rows["doc"], rows["text"], rows["start"], rows["count"] = doc, text, start + at, 1
+    return rows
+
+
 def split_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest of each set of equal segments, and all later ones."""
     rows = rows[np.lexsort((rows["start"], rows["text"], rows["doc"], rows["bytes"], rows["mark"]))]
@@ -222,6 +236,8 @@ def _identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash(text).alias("text_sum"), text.cast("binary").alias("data")]
 
 
+# Kinds of ranges: passages that start earlier too, segments to compare, and segments under a crowded mark.
+REPEATED, DIFFERING, CROWDED = 0, 1, 2
 RANGES = "kind int, mark long, doc long, text_sum int, start long, count long"
 
 
@@ -230,78 +246,112 @@ def _ranges(rows: np.ndarray, kind: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], [c.split()[0] for c in RANGES.split(", ")])
 
 
+def deal(segments: Iterator[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """Packs segments by the part their mark belongs to; part -1 holds those that repeat.
+
+    Copies that are at hand together are settled here, so a common passage is sent once from each batch.
+    """
+    held, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        first, later = split_copies(np.concatenate(held))
+        part = first["mark"] % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        first, part = first[order], part[order]
+        bounds = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
+        data = [first[s:e].tobytes() for s, e in zip(bounds, bounds[1:])] + [later.tobytes()]
+        keys = part[bounds[:-1]].astype(np.int32).tolist() + [-1]
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(data, pa.binary())], ["part", "data"])
+
+    for rows in segments:
+        if len(rows):
+            held.append(rows)
+            size += len(rows)
+        if size > DEALT_ROWS:
+            yield packed()
+            held, size = [], 0
+    if held:
+        yield packed()
+
+
+def settle(chunks: Iterator[np.ndarray], mark_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Ranges of one part's segments: copies, those that share a mark and differ, and those under a crowded mark.
+
+    Segments under a crowded mark are passed on as they come, so no mark can fill the memory.
+    """
+    held, size, most, crowded = [], 0, DEALT_ROWS, np.zeros(0, np.uint64)
+
+    def reduced() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        first, later = split_copies(np.concatenate(held))
+        mark = np.cumsum(np.concatenate([[True], first["mark"][1:] != first["mark"][:-1]])) - 1
+        text = np.bincount(mark, first["count"] + float(PASSAGE - 1))[mark]
+        crowd = (text > mark_bytes) | np.isin(first["mark"], crowded)
+        return first[~crowd], first[crowd], later, (np.bincount(mark)[mark] > 1)[~crowd]
+
+    for rows in chunks:
+        held.append(rows)
+        size += len(rows)
+        if size > most:
+            first, crowd, later, _ = reduced()
+            yield _ranges(later, REPEATED)
+            yield _ranges(crowd, CROWDED)
+            crowded = np.union1d(crowded, crowd["mark"])
+            held, size, most = [first], len(first), max(DEALT_ROWS, 2 * len(first))
+    if size:
+        first, crowd, later, shared = reduced()
+        yield _ranges(later, REPEATED)
+        yield _ranges(crowd, CROWDED)
+        yield _ranges(first[shared | first["again"]], DIFFERING)
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per document (``doc``, ``text_sum``) the sorted ``ranges`` (start, count) of passages that start earlier too."""
     path = work_dir(spark, "repeats")
     parts = 4 * max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def deal() -> Iterator[pa.RecordBatch]:
-            # Copies within the batch are settled here, so a common passage is sent once from each.
-            first, later = split_copies(np.concatenate(held))
-            part = first["mark"] % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            first, part = first[order], part[order]
-            bounds = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
-            data = [first[s:e].tobytes() for s, e in zip(bounds, bounds[1:])] + [later.tobytes()]
-            keys = part[bounds[:-1]].astype(np.int32).tolist() + [-1]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(data, pa.binary())], ["part", "data"])
-
-        for batch in batches:
-            for doc, text, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                rows = segments_of(data.as_py(), doc, text)
-                if len(rows):
-                    held.append(rows)
-                    size += len(rows)
-                if size > 1_000_000:
-                    yield from deal()
-                    held, size = [], 0
-        if held:
-            yield from deal()
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
-
-        def compare() -> Iterator[pa.RecordBatch]:
-            rows = np.frombuffer(b"".join(held), SEGMENT)
-            if key == -1:
-                yield _ranges(rows, 0)
-                return
-            first, later = split_copies(rows)
-            new = np.concatenate([[True], first["mark"][1:] != first["mark"][:-1]])
-            shared = np.diff(np.append(np.flatnonzero(new), len(first)))[np.cumsum(new) - 1] > 1
-            yield _ranges(later, 0)
-            yield _ranges(first[shared | first["again"]], 1)
-
-        for batch in batches:
-            for part, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if part == -1:
-                    yield _ranges(np.frombuffer(data.as_py(), SEGMENT), 0)
-                    continue
-                if part != key and held:
-                    yield from compare()
-                    held = []
-                key = part
-                held.append(data.as_py())
-        if held:
-            yield from compare()
+        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)))
+        yield from deal((segments_of(data.as_py(), doc, text) for doc, text, data in rows), parts)
+
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(4))))
+        yield from deal((passages_of(data, doc, text, start) for doc, text, start, data in rows), parts)
+
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1)))
+        for part, chunks in groupby(rows, key=lambda row: row[0]):
+            chunks = (np.frombuffer(data.as_py(), SEGMENT) for _, data in chunks)
+            if part == -1:
+                yield from (_ranges(rows, REPEATED) for rows in chunks)
+            else:
+                yield from settle(chunks, MARK_BYTES)
+
+    def write_settled(dealt: DataFrame, name: str) -> DataFrame:
+        spread = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.xxhash64("data"))
+        dealt = dealt.repartition(parts, spread).sortWithinPartitions("part")
+        dealt.mapInArrow(settled, RANGES).write.partitionBy("kind").parquet(f"{path}/{name}")
+        return spark.read.schema(RANGES).parquet(f"{path}/{name}")
+
+    def cut_out(chosen: DataFrame, name: str) -> DataFrame:
+        """The text of the chosen segments."""
+        cuts = chosen.groupBy("doc", "text_sum").agg(F.collect_list(F.struct("mark", "start", "count")).alias("cuts"))
+        cuts.write.parquet(f"{path}/{name}")
+        found = known.join(broadcast_if_few(spark.read.parquet(f"{path}/{name}")), ["doc", "text_sum"])
+        found = found.select("doc", "text_sum", "data", F.explode("cuts").alias("cut"))
+        piece = F.expr(f"substring(data, CAST(cut.start + 1 AS int), CAST(cut.count + {PASSAGE - 1} AS int))")
+        return found.select("cut.mark", "doc", "text_sum", "cut.start", piece.alias("data"))
 
     known = docs.select(*_identity())
-    spread = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.xxhash64("data"))
-    dealt = known.mapInArrow(cut, "part int, data binary").repartition(parts, spread).sortWithinPartitions("part")
-    dealt.mapInArrow(settle, RANGES).write.partitionBy("kind").parquet(f"{path}/segments")
-    segments = spark.read.schema(RANGES).parquet(f"{path}/segments")
-
-    differing = segments.where("kind = 1").groupBy("doc", "text_sum").agg(F.collect_list(F.struct("mark", "start", "count")).alias("cuts"))
-    differing.write.parquet(f"{path}/differing")
-    differing = spark.read.parquet(f"{path}/differing")
-    pieces = known.join(broadcast_if_few(differing), ["doc", "text_sum"]).select("doc", "text_sum", "data", F.explode("cuts").alias("cut"))
-    piece = F.expr(f"substring(data, CAST(cut.start + 1 AS int), CAST(cut.count + {PASSAGE - 1} AS int))")
-    size = differing.select(F.explode("cuts.count").alias("n")).agg(F.sum(F.col("n") + PASSAGE)).first()[0] or 0
+    segments = write_settled(known.mapInArrow(cut, "part int, data binary"), "segments")
+    crowded = segments.where(F.col("kind") == CROWDED)
+    if not crowded.isEmpty():
+        passages = cut_out(crowded, "crowded").drop("mark").mapInArrow(cut_passages, "part int, data binary")
+        segments = segments.union(write_settled(passages, "passages"))
+
+    differing = segments.where(F.col("kind") == DIFFERING)
+    size = differing.agg(F.sum(F.col("count") + PASSAGE)).first()[0] or 0
     groups = 1 + int(size) // COMPARED_BYTES
-    pieces = pieces.select(F.pmod(F.col("cut.mark"), F.lit(groups)).alias("group"), "doc", "text_sum", "cut.start", piece.alias("data"))
+    pieces = cut_out(differing, "differing").withColumn("mark", F.pmod("mark", F.lit(groups))).withColumnRenamed("mark", "group")
     pieces = pieces.repartition(max(parts // 4, groups // 16), "group").sortWithinPartitions("group")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -332,10 +382,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
         rows = np.zeros(len(edges), SEGMENT)
         rows["doc"], rows["text"] = doc[order][at], text[order][at]
         rows["start"], rows["count"] = start[order][at] + edges[:, 0] - begins[at], edges[:, 1] - edges[:, 0]
-        return _ranges(rows, 0)
+        return _ranges(rows, REPEATED)
 
     pieces.mapInArrow(merge, RANGES).write.parquet(f"{path}/merged")
-    every = segments.where("kind = 0").select("doc", "text_sum", "start", "count").union(
+    every = segments.where(F.col("kind") == REPEATED).select("doc", "text_sum", "start", "count").union(
         spark.read.schema(RANGES).parquet(f"{path}/merged").select("doc", "text_sum", "start", "count")
     )
     every.groupBy("doc", "text_sum").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("ranges")).write.parquet(f"{path}/ranges")

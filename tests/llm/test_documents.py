@@ -135,3 +135,19 @@ def test_repeated_passages_match_brute_force(spark, rows):
     assert len(got) == len(repeated)
     assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in got} == expected
     assert repeats.remove_repeats(spark, frame(spark, [])).count() == 0
+
+
+def test_common_passage_is_not_compared_in_one_group(spark, scratch, monkeypatch):
+    monkeypatch.setattr(repeats, "work_dir", lambda *_: scratch)
+    rng = random.Random(6)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnop", k=120))
+    shared = "".join(rng.choices("qrstuvwxyz", k=150))
+    edges = [(noise(), noise()) for _ in range(3000)]
+    docs = frame(spark, [(i, before + shared + after) for i, (before, after) in enumerate(edges)])
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(spark, docs).collect()}
+    assert kept.pop(0) == edges[0][0] + shared + edges[0][1]
+    # An edge may by chance go on with the character it has in an earlier document.
+    assert all(len(text) <= 240 and edges[i][0].startswith(text[:110]) and edges[i][1].endswith(text[-110:]) for i, text in kept.items())
+    compared = spark.read.parquet(f"{scratch}/differing").selectExpr("explode(cuts) AS cut")
+    sizes = compared.groupBy("cut.mark").agg({"cut.count": "sum", "*": "count"}).collect()
+    assert max((r[1] + 99 * r[2] for r in sizes), default=0) < 200_000
