@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.session import broadcast_if_few, table_path, work_dir
+from loanlake.session import BROADCAST_MAX_BYTES, table_path, work_dir
 
 PASSAGE = 100
 GRAM = 32  # bytes hashed together, a multiple of 8; few unrelated texts share so many
@@ -246,6 +246,32 @@ def _ranges(rows: np.ndarray, kind: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], [c.split()[0] for c in RANGES.split(", ")])
 
 
+def join_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins sorted ranges (doc, text_sum, start, count) whose bytes touch or overlap."""
+    names, last = ["doc", "text_sum", "start", "count"], np.zeros((4, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([last, [batch.column(i).to_numpy().astype(np.int64) for i in range(4)]], axis=1)
+        if not rows.shape[1]:
+            continue
+        doc, text, start, count = rows
+        new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])])
+        # The furthest end so far within the document: texts are shorter than 2**32 bytes.
+        base = np.cumsum(new) << 32
+        end = np.maximum.accumulate(start + count + base) - base
+        new[1:] |= start[1:] > end[:-1] + PASSAGE - 1
+        first = np.flatnonzero(new)
+        rows = np.stack([doc[first], text[first], start[first], end[np.append(first[1:], len(new)) - 1] - start[first]])
+        rows, last = rows[:, :-1], rows[:, -1:]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "text_sum" else pa.int64()) for n, c in zip(names, rows)], names)
+    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n == "text_sum" else pa.int64()) for n, c in zip(names, last)], names)
+
+
+def _broadcast_if_light(side: DataFrame, ranges: str) -> DataFrame:
+    """Has a side joined by broadcast if the measured size of its lists allows it, else by shuffle."""
+    size = side.agg(F.sum(F.size(ranges) * 40 + 64)).first()[0] or 0
+    return F.broadcast(side) if size <= BROADCAST_MAX_BYTES else side.hint("merge")
+
+
 def deal(segments: Iterator[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
     """Packs segments by the part their mark belongs to; part -1 holds those that repeat.
 
@@ -305,7 +331,10 @@ def settle(chunks: Iterator[np.ndarray], mark_bytes: int) -> Iterator[pa.RecordB
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document (``doc``, ``text_sum``) the sorted ``ranges`` (start, count) of passages that start earlier too."""
+    """Per document (``doc``, ``text_sum``) the sorted ``ranges`` (start, count) of passages that start earlier too.
+
+    Ranges whose bytes touch are one, so a copied document has a single range.
+    """
     path = work_dir(spark, "repeats")
     parts = 4 * max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -336,7 +365,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
         """The text of the chosen segments."""
         cuts = chosen.groupBy("doc", "text_sum").agg(F.collect_list(F.struct("mark", "start", "count")).alias("cuts"))
         cuts.write.parquet(f"{path}/{name}")
-        found = known.join(broadcast_if_few(spark.read.parquet(f"{path}/{name}")), ["doc", "text_sum"])
+        found = known.join(_broadcast_if_light(spark.read.parquet(f"{path}/{name}"), "cuts"), ["doc", "text_sum"])
         found = found.select("doc", "text_sum", "data", F.explode("cuts").alias("cut"))
         piece = F.expr(f"substring(data, CAST(cut.start + 1 AS int), CAST(cut.count + {PASSAGE - 1} AS int))")
         return found.select("cut.mark", "doc", "text_sum", "cut.start", piece.alias("data"))
@@ -388,6 +417,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     every = segments.where(F.col("kind") == REPEATED).select("doc", "text_sum", "start", "count").union(
         spark.read.schema(RANGES).parquet(f"{path}/merged").select("doc", "text_sum", "start", "count")
     )
+    every = every.repartition("doc", "text_sum").sortWithinPartitions("doc", "text_sum", "start")
+    every = every.mapInArrow(join_ranges, "doc long, text_sum int, start long, count long")
     every.groupBy("doc", "text_sum").agg(F.sort_array(F.collect_list(F.struct("start", "count"))).alias("ranges")).write.parquet(f"{path}/ranges")
     return spark.read.parquet(f"{path}/ranges")
 
@@ -401,7 +432,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     results.  Other columns are ignored and an empty table gives no rows.
     """
     ranges = repeated_passages(spark, docs)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_identity()).join(broadcast_if_few(ranges), ["doc", "text_sum"], "left")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_identity()).join(_broadcast_if_light(ranges, "ranges"), ["doc", "text_sum"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -151,3 +151,29 @@ def test_common_passage_is_not_compared_in_one_group(spark, scratch, monkeypatch
     compared = spark.read.parquet(f"{scratch}/differing").selectExpr("explode(cuts) AS cut")
     sizes = compared.groupBy("cut.mark").agg({"cut.count": "sum", "*": "count"}).collect()
     assert max((r[1] + 99 * r[2] for r in sizes), default=0) < 200_000
+
+
+def test_copied_document_has_one_range_joined_by_shuffle_if_heavy(spark, monkeypatch):
+    rng = random.Random(8)
+    text = "".join(rng.choices("abcdefghijklmnop", k=30_000))
+    docs = frame(spark, [(1, text), (2, text), (3, "own " + text[:5000] + " own " + text[9000:])])
+    found = {r.doc: [tuple(x) for x in r.ranges] for r in repeats.repeated_passages(spark, docs).collect()}
+    assert found == {2: [(0, 30_000 - 99)], 3: [(4, 4901), (5009, 21_000 - 99)]}
+    monkeypatch.setattr(repeats, "BROADCAST_MAX_BYTES", 0)
+    kept = repeats.remove_repeats(spark, docs)
+    assert "Broadcast" not in kept._jdf.queryExecution().toString()
+    assert {r.doc_id: bytes(r.kept).decode() for r in kept.collect()} == {1: text, 2: "", 3: "own  own "}
+
+
+def test_parts_settled_in_steps_give_what_the_whole_gives(monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = np.zeros(6000, repeats.SEGMENT)
+    rows["mark"], rows["doc"], rows["count"] = rng.integers(0, 40, 6000) ** 2 // 40, rng.permutation(6000), 1
+    rows["bytes"] = rng.integers(0, 90, 6000)
+    expected = set(repeats.split_copies(rows)[1]["doc"].tolist())
+    monkeypatch.setattr(repeats, "DEALT_ROWS", 500)
+    found = [b.to_pydict() for b in repeats.settle(iter(np.split(rows, 30)), 5000)]
+    kinds = {k: [d for f in found for d, kind in zip(f["doc"], f["kind"]) if kind == k] for k in (0, 1, 2)}
+    # Of segments under a crowded mark some copies are left to the passages cut from them.
+    assert kinds[2] and set(kinds[0]) <= expected <= set(kinds[0]) | set(kinds[2])
+    assert set(range(6000)) - expected == set(kinds[1] + kinds[2]) - expected
