@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm.wordids import WordEncoder, vocabulary_path
+from loanlake.llm.wordids import vocabulary_path, worker_encoder
 from loanlake.session import table_path
 
 WINDOW_TOKENS = 2048
@@ -97,7 +97,7 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> list[tuple[int, int, int,
 
 
 def pack_partition(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int, part: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = WordEncoder(vocabulary), np.array([END_ID], "<u4").tobytes()
+    encoder, end = worker_encoder(vocabulary), np.array([END_ID], "<u4").tobytes()
     sequence = part << 33
     rows: list[tuple] = []
     rest: list[tuple] = []  # (doc_id, start, ids, tokens of the document)

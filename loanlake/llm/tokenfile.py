@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm.wordids import WordEncoder, vocabulary_path
+from loanlake.llm.wordids import vocabulary_path, worker_encoder
 from loanlake.session import table_path, work_dir
 
 END_ID = 1
@@ -82,7 +82,7 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str | None = None)
     words = vocabulary or vocabulary_path()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, part = WordEncoder(words), np.array([END_ID], "<u4").tobytes(), TaskContext.get().partitionId()
+        encoder, end, part = worker_encoder(words), np.array([END_ID], "<u4").tobytes(), TaskContext.get().partitionId()
         width = 2 if len(encoder.ends_word) <= 1 << 16 else 4
         first = held = 0
         doc_ids, texts = [], []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -107,3 +108,9 @@ class WordEncoder:
                 self._learn(missing)
             parts += map(self.cache.__getitem__, part)
         return b"".join(parts)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so its vocabulary is read and its words are learnt once."""
+    return WordEncoder(path)
