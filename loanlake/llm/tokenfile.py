@@ -136,6 +136,30 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def look_up_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The ids of single documents of a token file: ``doc_id`` and ``ids``, one row per stored document.
+
+    Only blocks that hold a wanted document are opened, and of those only the boundaries asked for are
+    decoded.  Ids that the file doesn't hold give no row.
+    """
+    wanted = set(doc_ids)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = EliasFano(row["n_docs"], row["low_bits"], row["low"], row["high"], row["samples"])
+                places = [i for i, doc_id in enumerate(row["doc_ids"]) if doc_id in wanted]
+                spans = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in places]
+                ids = np.frombuffer(row["ids"], f"<u{row['width']}")
+                found = [ids[start:end].astype("<u4").tobytes() for start, end in spans]
+                columns = [pa.array([row["doc_ids"][i] for i in places], pa.int64()), pa.array(found, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids"])
+
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    holding = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, wanted)).cast("array<long>")))
+    return holding.mapInArrow(documents, "doc_id long, ids binary")
+
+
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the documents table as a token file and lists what the file holds for each document."""
     path = f"{work_dir(spark, 'token-file')}/ids"

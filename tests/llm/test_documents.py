@@ -69,6 +69,8 @@ def test_token_file_round_trip(spark, rows, scratch):
     expected = sorted((-1 if i is None else i, encoder.encode(t) + end) for i, t in rows)
     assert [(-1 if r.doc_id is None else r.doc_id, bytes(r.ids)) for r in got] == expected
     assert [r.start for r in got] == np.cumsum([0] + [r.n_tokens for r in got])[:-1].tolist()
+    single = tokenfile.look_up_documents(spark, f"{scratch}/ids", [202, 3, 12345]).collect()
+    assert sorted((r.doc_id, bytes(r.ids)) for r in single) == [(i, ids) for i, ids in expected if i in (3, 202)]
 
 
 @pytest.mark.parametrize("values", [[0], [5, 5, 5], list(range(1, 300)), [3, 10**9, 10**9 + 1]])
