@@ -155,11 +155,15 @@ def cohort_metrics_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_mart(enriched)
 
 
+def resolved_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's latest event, all columns, with its region resolved and classified by the latest load."""
+    latest = latest_per_key(silver_event_copies(spark, tables_dir), ["loan_id"], latest_event_order)
+    return enrich_resolved(latest, region_reference(spark, tables_dir))
+
+
 def current_state_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loan's latest event with its region resolved and classified by the latest load."""
-    latest = latest_per_key(silver_event_copies(spark, tables_dir), ["loan_id"], latest_event_order)
-    enriched = enrich_resolved(latest, region_reference(spark, tables_dir))
-    return enriched.select(
+    return resolved_state(spark, tables_dir).select(
         "loan_id", "event_id", "event_time", "region", "resolved_region", "macro_region",
         "risk_segment", "outstanding_balance", "days_past_due",
         is_in_default(F.col("days_past_due")).alias("is_in_default"),

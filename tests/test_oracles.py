@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from loanlake.plans import gold, gold_sql, history, history_sql, landing, landing_sql, report, report_sql, silver, silver_sql
+from loanlake.plans import gold, gold_sql, history, history_sql, landing, landing_sql, portfolio, portfolio_sql
+from loanlake.plans import report, report_sql, silver, silver_sql
 from tests.oracle import compare, duckdb_rows
 
 CASES = {
@@ -44,6 +45,13 @@ CASES = {
     "refine_row_reconciliation": (silver.refine_row_reconciliation, silver_sql.REFINE_ROW_RECONCILIATION_SQL),
     "collection_status_counts": (silver.collection_status_counts, silver_sql.COLLECTION_STATUS_COUNTS_SQL),
     "orphan_sheet_loans": (silver.orphan_sheet_loans, silver_sql.ORPHAN_SHEET_LOANS_SQL),
+    "payment_reconciliation": (portfolio.payment_reconciliation, portfolio_sql.PAYMENT_RECONCILIATION_SQL),
+    "delinquency_spells": (portfolio.delinquency_spells, portfolio_sql.DELINQUENCY_SPELLS_SQL),
+    "portfolio_roll_forward": (portfolio.portfolio_roll_forward, portfolio_sql.PORTFOLIO_ROLL_FORWARD_SQL),
+    "customer_concentration": (
+        lambda spark, folder: portfolio.exposure_concentration(spark, folder).where("holder_type = 'customer'"),
+        portfolio_sql.CUSTOMER_CONCENTRATION_SQL,
+    ),
     "landing_header_drift": (landing.landing_header_drift, landing_sql.LANDING_HEADER_DRIFT_SQL),
     "landing_line_defects": (landing.landing_line_defects, landing_sql.LANDING_LINE_DEFECTS_SQL),
 }
