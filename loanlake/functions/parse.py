@@ -31,10 +31,14 @@ ISO_OFFSET = (
 SLASH_YMD = (r"^\d{4}/\d{1,2}/\d{1,2}( \d{1,2}:\d{2}(:\d{2})?)?$", "yyyy/M/d[ H:mm[:ss]]")
 SLASH_MDY = (r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$", "M/d/yyyy[ H:mm[:ss]]")
 
+# Fractional seconds of any length, kept to the microsecond; Spark's cast reads them, as patterns need a fixed length.
+ISO_FRACTION = r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{2}:\d{2}\.\d{1,9}$"
+ISO_FRACTION_OFFSET = r"^\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{2}:\d{2}\.\d{1,9}([+-]\d{2}:\d{2}|Z)$"
+
 TIMESTAMP_FORMATS = (ISO_DATE_TIME, ISO_T_TIME, ISO_OFFSET, SLASH_YMD, SLASH_MDY)
 
-# Longest text any accepted timestamp shape can have (ISO with seconds and an offset).
-TIMESTAMP_MAX_CHARS = 25
+# Longest text any accepted timestamp shape can have (ISO with nanoseconds and an offset).
+TIMESTAMP_MAX_CHARS = 35
 
 
 def looks_numeric_start(text: Column, max_chars: int) -> Column:
@@ -83,16 +87,18 @@ def parse_bigint(col: Column, remove_commas: bool = True) -> Column:
 def parse_timestamp(col: Column) -> Column:
     """Parse a cell as a zone-less timestamp, or give null.
 
-    The stripped text is tried as ISO (``yyyy-MM-dd[ HH:mm[:ss]]`` or with ``T``,
+    The stripped text is tried as ISO (``yyyy-MM-dd[ HH:mm[:ss[.fraction]]]`` or with ``T``,
     an offset converted to UTC), then ``yyyy/M/d[ H:mm[:ss]]``, then
     ``M/d/yyyy[ H:mm[:ss]]``.  Impossible dates such as 2024-02-30 give null.
-    A column that is already a timestamp or date is cast directly.
+    A column that is already a timestamp or date keeps its value.
     """
     text = strip_text(col.cast("string"))
     parsed = None
     for guard, pattern in TIMESTAMP_FORMATS:
         value = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
         parsed = F.when(text.rlike(guard), value) if parsed is None else parsed.when(text.rlike(guard), value)
+    parsed = parsed.when(text.rlike(ISO_FRACTION), text.try_cast("timestamp_ntz"))
+    parsed = parsed.when(text.rlike(ISO_FRACTION_OFFSET), text.try_cast("timestamp").cast("timestamp_ntz"))
     # Every accepted shape is short and starts with a digit; this cheap test spares the
     # regular expressions on ids and free text.
     return F.when(looks_numeric_start(text, TIMESTAMP_MAX_CHARS), parsed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from loanlake.operators.quality import with_quarantine_reasons
 from loanlake.plans.common import collection_sheet, loan_events, region_reference, silver_events
 from loanlake.schema import EVENT_BUSINESS_COLUMNS, LINEAGE_COLUMNS
 from loanlake.session import work_dir
+from loanlake.sources.parquet_tree import read_parquet_tree
 from loanlake.sources.sinks import write_snapshot
 
 
@@ -39,6 +42,18 @@ def refine_to_table(spark: SparkSession, bronze: DataFrame, path: str, lineage=L
     return silver
 
 
+def refine_drifting_bronze(spark: SparkSession, bronze_path: str, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Refine a Bronze history whose files differ in columns, types and folder depth into a Silver snapshot.
+
+    Every Parquet file below the table counts.  Conflicting types are widened before the columns are
+    profiled, so a number that was text for a while is one number again.  ``columns`` orders the result and
+    may leave columns out.  Finding no file is an error.
+    """
+    bronze = read_parquet_tree(spark, bronze_path)
+    bronze = bronze.withColumn("ingest_date", F.col("ingest_date").try_cast("date"))
+    return refine_to_table(spark, bronze.select(*columns) if columns else bronze, path)
+
+
 def silver_refine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refine the Bronze loan events into the Silver events table (snapshot)."""
     path = f"{work_dir(spark, 'silver')}/loan_events"

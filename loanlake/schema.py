@@ -5,6 +5,9 @@ from __future__ import annotations
 # Columns added to every Bronze row to record where and when it was ingested.
 LINEAGE_COLUMNS = ("ingest_timestamp", "ingest_date", "source_system", "ingest_type", "source_file")
 
+# Partition column below ingest_date where a stream writes Bronze; readers leave it out.
+BATCH_COLUMN = "ingest_batch"
+
 # Business columns of the loan event feed, in the canonical landing-file order.
 CANONICAL_EVENT_HEADER = (
     "event_id", "loan_id", "customer_id", "event_time", "region", "principal_amount",

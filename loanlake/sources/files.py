@@ -31,3 +31,9 @@ def list_children(spark: SparkSession, folder: str) -> list[tuple[str, str, bool
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Files directly in ``folder`` whose names end with ``suffix`` (sub-folders ignored)."""
     return sorted(path for path, name, is_dir in list_children(spark, folder) if not is_dir and name.endswith(suffix))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in the same run; never pass any other."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -75,43 +74,49 @@ def _parquet_folders(spark: SparkSession, root: str) -> list[ParquetFolder]:
     return sorted(found, key=lambda f: f.files)
 
 
-def _stored_schemas(spark: SparkSession, folder: ParquetFolder) -> list[tuple[list[str], T.StructType]]:
-    """The merged schema of a folder's files, or each file's own where their types conflict."""
+def _stored_schemas(spark: SparkSession, folders: list[ParquetFolder]) -> list[tuple[list[str], T.StructType]]:
+    """Paths to read together and their merged schema.
+
+    Spark merges the footers of all folders in one job.  Only where types conflict is each folder asked for
+    its own schema, then each file of the folders that conflict in themselves.
+    """
+    paths, base = [path for folder in folders for path in folder.paths], folders[0].base
     try:
-        return [(folder.paths, spark.read.option("mergeSchema", True).parquet(*folder.paths).schema)]
+        reader = spark.read.option("mergeSchema", True)
+        return [(paths, (reader.option("basePath", base) if base else reader).parquet(*paths).schema)]
     except (PySparkException, Py4JJavaError) as err:
         if "CANNOT_MERGE" not in str(err):
             raise
-        return [([file], spark.read.parquet(file).schema) for file in folder.files]
+    parts = folders if len(folders) > 1 else [ParquetFolder([f], [f], base, folders[0].keys) for f in folders[0].files]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = [kind for kinds in pool.map(lambda part: _stored_schemas(spark, [part]), parts) for kind in kinds]
+    alike: dict[str, tuple[list[str], T.StructType]] = {}
+    for paths, schema in found:
+        alike.setdefault(schema.json(), ([], schema))[0].extend(paths)
+    return list(alike.values())
 
 
 def read_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every Parquet file below ``root`` as one table, aligned by column name.
 
-    Folders are grouped by their stored schema (read concurrently) and their
-    partition keys; each group is read once and cast to the widened common
-    schema, then the groups are unioned by name.  Partition columns come from
-    the folder names and are null for files outside such folders.  Finding no
-    Parquet file is an error.
+    Folders with the same partition keys are read together as far as their
+    types agree, cast to the widened common schema, then unioned by name.
+    Partition columns come from the folder names and are null for files
+    outside such folders.  Finding no Parquet file is an error.
     """
     folders = _parquet_folders(spark, root)
     if not folders:
         raise FileNotFoundError(f"no Parquet files below {root}")
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        schemas = list(pool.map(lambda folder: _stored_schemas(spark, folder), folders))
-    groups: dict[tuple, list[str]] = {}
-    stored: dict[str, T.StructType] = {}
-    for folder, parts in zip(folders, schemas):
-        for paths, schema in parts:
-            kind = json.dumps(schema.jsonValue(), sort_keys=True)
-            stored[kind] = schema
-            groups.setdefault((kind, folder.base, folder.keys), []).extend(paths)
+    alike: dict[tuple, list[ParquetFolder]] = {}
+    for folder in folders:
+        alike.setdefault((folder.base, folder.keys), []).append(folder)
     frames = []
-    for (kind, base, _), paths in groups.items():
-        reader = spark.read.schema(stored[kind])
-        frames.append((reader.option("basePath", base) if base else reader).parquet(*paths))
+    for (base, _), group in alike.items():
+        for paths, schema in _stored_schemas(spark, group):
+            reader = spark.read.schema(schema)
+            frames.append((reader.option("basePath", base) if base else reader).parquet(*paths))
     types: dict[str, T.DataType] = {}
-    for field in [f for schema in stored.values() for f in schema] + [f for df in frames for f in df.schema]:
+    for field in [f for df in frames for f in df.schema]:
         types[field.name] = widen(types[field.name], field.dataType) if field.name in types else field.dataType
     aligned = [
         df.select(*[(F.col(f"`{c}`") if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "ingest_date") -> None:
@@ -15,6 +16,15 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "ingest_date
     )
 
 
+def store_batch(df: DataFrame, path: str, batch_id: int, column: str = "batch") -> DataFrame:
+    """Write a micro-batch by ingest date and batch, so a retry replaces its own files; return it read back."""
+    rows = df.withColumn(column, F.lit(batch_id).cast("long"))
+    write = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write.partitionBy("ingest_date", column).parquet(path)
+    stored = df.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(column) == batch_id)
+    return stored.drop(column)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole table (Silver table or Gold mart) with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -46,7 +56,6 @@ def read_exported_csv(spark, path: str, schema, with_file_name: bool = False) ->
     Unquoted empty fields are nulls and quoted empty fields are empty strings,
     exactly as they were written.  ``with_file_name`` adds each row's file as ``file_name``.
     """
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     raw = (

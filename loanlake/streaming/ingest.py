@@ -1,9 +1,8 @@
 """Landing CSV files into Bronze as they arrive, each file exactly once.
 
-The file source records processed files in the checkpoint, so a restart
-picks up only new files.  Each file is read whole (landing files are
-micro-batch sized) so its header travels with its lines, and cells are
-aligned by that header's names exactly as the batch reader does.
+The stream carries file names, not lines: the checkpoint records which files were taken, and each
+micro-batch reads its files with the batch reader.  Headers therefore follow one set of rules,
+columns need no declaration, and large files are split among tasks.
 """
 
 from __future__ import annotations
@@ -14,42 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.operators.lineage import run_time_literal
+from loanlake.schema import BATCH_COLUMN
 from loanlake.session import prepare
-from loanlake.sources.landing import DEFAULT_MAX_FIELDS, csv_fields, header_width, parse_landing, stamp_landing
+from loanlake.sources.landing import read_landing_files, stamp_landing
+from loanlake.sources.sinks import store_batch
 
 
-def landing_stream(
-    spark: SparkSession,
-    landing_folder: str,
-    columns: Sequence[str],
-    source_system: str,
-    ingest_type: str,
-    max_files_per_trigger: int = 16,
-    max_fields: int = DEFAULT_MAX_FIELDS,
-) -> DataFrame:
-    """A streaming DataFrame of stamped Bronze text rows from a landing folder.
+def landing_files(spark: SparkSession, landing_folder: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """A streaming DataFrame with the ``path`` of each new landing file, oldest first; no content is read.
 
-    A header of more than ``max_fields`` cells stops the stream with an error, so no column is lost.
+    ``taken_at`` is the time of the micro-batch, which stays the same when a stopped batch runs again.
     """
     prepare(spark)
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_folder)
-        .select(F.split(F.col("value"), "\r?\n", -1).alias("__lines"), F.col("_metadata.file_name").alias("__name"))
-    )
-    header = F.col("__lines")[0]
-    wide = F.raise_error(F.concat(F.lit(f"header wider than {max_fields} fields in "), F.col("__name"))).cast("string")
-    checked = files.withColumn("header_line", F.when(header_width(header) > max_fields, wide).otherwise(header))
-    with_header = csv_fields(checked, "header_line", max_fields, "header")
-    lines = with_header.select(
-        "__name", "header", F.posexplode("__lines").alias("__idx", "line")
-    ).withColumn("is_header", F.col("__idx") == 0)
-    cells = parse_landing(lines, columns, max_fields)
-    # current_timestamp is fixed per micro-batch, so every row of one file shares its ingest time.
-    return stamp_landing(cells, source_system, ingest_type, run_time_literal(None))
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = files.option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", max_files_per_trigger).load(landing_folder)
+    return files.select("path", F.current_timestamp().cast("timestamp_ntz").alias("taken_at"))
+
+
+class BronzeWriter:
+    """foreachBatch writer that reads a micro-batch of landing files into a Bronze table.
+
+    The table is partitioned by ingest date and micro-batch, so a batch that runs again replaces its own
+    files.  Columns outside ``columns`` are kept; read the table with :func:`loanlake.plans.bronze.read_bronze`,
+    which aligns files of different columns.  Returns the batch's rows, or None if it has no file.
+    """
+
+    def __init__(
+        self, bronze_path: str, source_system: str, ingest_type: str,
+        columns: Sequence[str] | None = None, line_breaks_in_fields: bool = False,
+    ):
+        self.bronze_path, self.columns, self.line_breaks_in_fields = bronze_path, columns, line_breaks_in_fields
+        self.source = (source_system, ingest_type)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        taken = batch.collect()  # no more than the files per trigger
+        if not taken:
+            return None
+        cells = read_landing_files(batch.sparkSession, [r.path for r in taken], self.columns, self.line_breaks_in_fields)
+        rows = stamp_landing(cells, *self.source, run_time_literal(taken[0].taken_at))
+        return store_batch(rows, self.bronze_path, batch_id, BATCH_COLUMN)
 
 
 def run_landing_to_bronze(
@@ -57,19 +59,23 @@ def run_landing_to_bronze(
     landing_folder: str,
     bronze_path: str,
     checkpoint: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None,
     source_system: str,
     ingest_type: str,
     max_files_per_trigger: int = 16,
+    line_breaks_in_fields: bool = False,
 ) -> None:
     """Process every landing file not yet in the checkpoint, then stop (available-now trigger)."""
-    rows = landing_stream(spark, landing_folder, columns, source_system, ingest_type, max_files_per_trigger)
+    writer = BronzeWriter(bronze_path, source_system, ingest_type, columns, line_breaks_in_fields)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        writer(batch, batch_id)
+
     query = (
-        rows.writeStream.format("parquet")
+        landing_files(spark, landing_folder, max_files_per_trigger)
+        .writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("ingest_date")
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(bronze_path)
+        .start()
     )
     query.awaitTermination()
