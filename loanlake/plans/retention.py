@@ -64,8 +64,9 @@ def erase_expired_customers(spark: SparkSession, layers: Layers, cutoff: dt.date
     With a customer go its events, its rows of the sheet, and events without a customer whose loan
     otherwise occurs with expired customers only.  Bronze is rewritten only on the ingest dates that lose
     rows; a date that loses all keeps an empty file.  Silver and the marts are rebuilt from what is left.
-    What stays is first written to a copy, so a run that stops loses nothing: run it again, and it finishes
-    what was begun.  The copies and the list of erased customers are deleted at the end.
+    What stays is first written to a copy.  If a run stops, run it again: Bronze is finished from its copy, and
+    all else follows.  Only a sheet lost while it was being replaced must be put back by hand, from
+    ``sheet`` in the job's work folder.  Copies and the list of erased customers are deleted at the end.
 
     One row per layer: ``rows_before``, ``rows_erased``, ``rows_after``.
     """
