@@ -24,8 +24,11 @@ from loanlake.session import broadcast_if_few, table_path, work_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-# Fingerprints of one shard that form one tree; larger shards are searched tree by tree.
+# Fingerprints that a shard holds on average, and the most that form one tree; larger shards have several.
+SHARD_NODES = 1_000
 TREE_NODES = 20_000
+# Subtrees of at most this size are compared at once instead of being split further.
+LEAF_NODES = 16
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -68,6 +71,11 @@ def tree_links(nodes: np.ndarray, queries: np.ndarray, radius: int) -> Iterator[
     stack = [(np.arange(len(nodes)), np.arange(len(queries)))]
     while stack:
         members, active = stack.pop()
+        if len(members) <= LEAF_NODES:
+            close = np.bitwise_count(nodes[members][:, None] ^ queries[active]) <= radius
+            for i in np.flatnonzero(close.any(axis=1)):
+                yield int(members[i]), active[close[i]]
+            continue
         root, rest = members[0], members[1:]
         distance = np.bitwise_count(queries[active] ^ nodes[root]).astype(np.int16)
         near = active[distance <= radius]
@@ -95,6 +103,8 @@ def shard_links(nodes: np.ndarray, queries: np.ndarray, radius: int) -> tuple[np
     node_at, query_at = np.searchsorted(values, nodes), np.searchsorted(values, queries)
     roots = np.arange(len(values))  # shortcut for what is joined already
     for node, near in tree_links(nodes, queries, radius):
+        if len(near) == 1 and query_at[near[0]] == node_at[node]:
+            continue
         root = find(int(node_at[node]))
         for other in np.unique(roots[query_at[near]]).tolist():
             other = find(other)
@@ -107,16 +117,30 @@ def shard_links(nodes: np.ndarray, queries: np.ndarray, radius: int) -> tuple[np
     return values[linked], values[ends[linked]]
 
 
+def shard_masks(fingerprints: int, max_bits: int) -> list[int]:
+    """Bit masks for which two fingerprints within ``max_bits`` bits agree under at least one.
+
+    The 64 bits are cut into more than ``max_bits`` blocks, of which such fingerprints share all but
+    ``max_bits``.  Each mask covers so many bits of one choice of blocks that evenly spread fingerprints
+    give shards of SHARD_NODES; blocks are added only when the fewest have too few bits for that.
+    """
+    wanted = max(0, int(np.ceil(np.log2(max(fingerprints, 1) / SHARD_NODES))))
+    for blocks in range(max_bits + 1, 65):
+        bounds = np.linspace(0, 64, blocks + 1).astype(int).tolist()
+        bits = [list(range(*ends)) for ends in zip(bounds, bounds[1:])]
+        choices = [sum(chosen, []) for chosen in combinations(bits, blocks - max_bits)]
+        if min(map(len, choices)) >= wanted:
+            break
+    return sorted({sum(1 << bit for bit in choice[:wanted]) for choice in choices})
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct values of ``print`` within ``max_bits`` bits.
 
-    The 64 bits are cut into ``max_bits + 2`` blocks; two close fingerprints agree on at least two
-    of them, so each pair of blocks is a shard key.  A key of more than TREE_NODES fingerprints is
-    dealt to several trees, each searched with all fingerprints of the key.
+    The bits under each of :func:`shard_masks` are a shard key.  A key of more than TREE_NODES
+    fingerprints is dealt to several trees, each searched with all fingerprints of the key.
     """
-    bounds = np.linspace(0, 64, max_bits + 3).astype(int)
-    blocks = [((1 << int(e)) - (1 << int(s))) for s, e in zip(bounds, bounds[1:])]
-    masks = [np.uint64(x | y).astype(np.int64).item() for x, y in combinations(blocks, 2)]
+    masks = [np.uint64(mask).astype(np.int64).item() for mask in shard_masks(prints.count(), max_bits)]
     keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)])
     rows = prints.select("print", F.explode(keys).alias("key")).select("print", "key.mask", "key.bits")
     large = rows.groupBy("mask", "bits").count().where(F.col("count") > TREE_NODES)

@@ -179,3 +179,23 @@ def test_parts_settled_in_steps_give_what_the_whole_gives(monkeypatch):
     # Of segments under a crowded mark some copies are left to the passages cut from them.
     assert kinds[2] and set(kinds[0]) <= expected <= set(kinds[0]) | set(kinds[2])
     assert set(range(6000)) - expected == set(kinds[1] + kinds[2]) - expected
+
+
+@pytest.mark.parametrize("fingerprints", [0, 5, 10**4, 10**6, 10**9, 10**12])
+def test_close_fingerprints_share_a_shard_at_any_size(fingerprints):
+    rng = np.random.default_rng(fingerprints % 97)
+    masks = simhash.shard_masks(fingerprints, 3)
+    for _ in range(500):
+        flipped = sum(1 << int(bit) for bit in rng.choice(64, 3, replace=False))
+        assert any(not mask & flipped for mask in masks)
+
+
+def test_trees_find_every_link_between_random_fingerprints(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 6_000, dtype=np.uint64)
+    flips = [np.uint64(sum(1 << int(b) for b in rng.choice(64, n, replace=False))) for n in rng.integers(1, 6, 900)]
+    values = np.unique(np.concatenate([base, base[:900] ^ np.array(flips, np.uint64)]))
+    near = {(int(a), int(b)) for a in values for b in values[np.bitwise_count(values ^ a) <= 3] if a < b}
+    rows = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "print long")
+    found = [(r.a % 2**64, r.b % 2**64) for r in simhash.fingerprint_links(rows, 3).collect()]
+    assert {tuple(sorted(pair)) for pair in found} == near and len(near) > 400
