@@ -102,17 +102,27 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
 
     size = F.least(F.size("words"), F.lit(WINDOW))
     windows = F.concat(*[F.when(size == n, windows_of(F.col("words"), n)).otherwise(F.array().cast("array<struct<start:int,size:int,window:string>>")) for n in (*short, WINDOW)])
-    passages = items.select("item", F.explode(windows).alias("w")).groupBy("w.size", "w.window").agg(F.collect_set("item").alias("items"))
+    held = items.select("item", F.explode(windows).alias("w")).select("item", "w.size", "w.window").distinct()
+    # Windows know the set of items that hold them by its size and hashes, so that no list is repeated per window.
+    holders = F.struct(F.count("item").alias("n"), F.bit_xor(F.xxhash64("item")).alias("a"), F.bit_xor(F.xxhash64(F.lit("b"), "item")).alias("b"))
+    held.groupBy("size", "window").agg(holders.alias("holders")).write.parquet(f"{path}/passages")
+    passages = spark.read.parquet(f"{path}/passages")
     texts = docs.select("doc_id", "text", row.alias("row")).join(broadcast_if_few(suspects), "row", "left_semi").dropDuplicates(["row"])
     every = bind(words_of(F.col("text").cast("string")), lambda words: F.concat(*[windows_of(words, n) for n in (*short, WINDOW)]))
-    hits = texts.select("row", F.explode(every).alias("w")).select("row", "w.*").join(broadcast_if_few(passages), ["size", "window"])
-    found = hits.groupBy("row").agg(
+    hits = texts.select("row", F.explode(every).alias("w")).select("row", "w.*").join(passages, ["size", "window"])
+    hits.groupBy("row").agg(
         covered(F.sort_array(F.collect_set(F.struct("start", "size")))).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
-    found.write.parquet(f"{path}/found")
+        F.sort_array(F.collect_set("holders")).alias("sets"),
+    ).write.parquet(f"{path}/found")
     found = spark.read.parquet(f"{path}/found")
-    return marked.select("doc_id", "row", "n_words").join(broadcast_if_few(found), "row", "left").select(
+
+    # Documents that meet the same sets of items share one list of them.
+    example = passages.groupBy("holders").agg(F.min(F.struct("size", "window")).alias("w")).select("holders", "w.*")
+    members = example.join(held, ["size", "window"]).select("holders", "item")
+    met = found.select("sets").distinct().select("sets", F.explode("sets").alias("holders"))
+    met.join(members, "holders").groupBy("sets").agg(F.sort_array(F.collect_set("item")).alias("items")).write.parquet(f"{path}/lists")
+    listed = found.join(spark.read.parquet(f"{path}/lists"), "sets").select("row", "n_hit", "items")
+    return marked.select("doc_id", "row", "n_words").join(listed, "row", "left").select(
         "doc_id", "row", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
