@@ -1,51 +1,33 @@
-"""Connected components of the loan-customer graph by iterative minimum-label propagation.
-
-Each round is two joins and two aggregations over the distinct edges plus a
-pointer-jumping join over the labels (so chains shorten geometrically); the
-labels are checkpointed every round so the lineage stays one round deep and
-a lost executor recomputes at most one round.  The loop runs until no label
-changes.
-"""
+"""Connected components of the loan-customer graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.operators.components import link_components
+
 
-def loan_customer_components(events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Per non-null loan_id: the smallest loan_id of its component, and the component's sizes."""
+def loan_customer_components(events: DataFrame) -> DataFrame:
+    """Per non-null loan_id: the smallest loan_id of its component, and the component's sizes.
+
+    Each loan is linked to the smallest loan of each of its customers, so a customer of many loans
+    adds one link per loan.
+    """
     loans = events.select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
     edges = events.select("loan_id", "customer_id").where(
         F.col("loan_id").isNotNull() & F.col("customer_id").isNotNull()
     ).distinct().checkpoint()
-    labels = loans.select("loan_id", F.col("loan_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        customer_labels = edges.join(labels, "loan_id").groupBy("customer_id").agg(F.min("label").alias("clabel"))
-        pulled = edges.join(customer_labels, "customer_id").groupBy("loan_id").agg(F.min("clabel").alias("nlabel"))
-        stepped = labels.join(pulled, "loan_id", "left").select(
-            "loan_id", F.col("label").alias("__old"),
-            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-        )
-        # Pointer jumping: a loan takes its label's own label, which lies in the same
-        # component and is never larger, halving label chains each round.
-        jumps = stepped.select(F.col("loan_id").alias("label"), F.col("label").alias("__jump"))
-        updated = stepped.join(jumps, "label", "left").select(
-            "loan_id", F.least(F.col("label"), F.coalesce(F.col("__jump"), F.col("label"))).alias("label"),
-            F.col("__old"),
-        ).withColumn("__changed", F.col("label") < F.col("__old")).drop("__old").checkpoint()
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
-    customers = edges.join(labels, "loan_id").groupBy("label").agg(
+    smallest = edges.groupBy("customer_id").agg(F.min("loan_id").alias("first_loan"))
+    linked = link_components(events.sparkSession, edges.join(smallest, "customer_id"), "loan_id", "first_loan")
+    labels = loans.join(linked.withColumnRenamed("node", "loan_id"), "loan_id", "left").select(
+        "loan_id", F.coalesce("component", "loan_id").alias("component")
+    )
+    customers = edges.join(labels, "loan_id").groupBy("component").agg(
         F.count_distinct("customer_id").alias("component_customers")
     )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_loans"))
-    out = labels.join(sizes, "label").join(customers, "label", "left")
-    return out.select(
-        "loan_id", F.col("label").alias("component"), "component_loans",
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_loans"))
+    return labels.join(sizes, "component").join(customers, "component", "left").select(
+        "loan_id", "component", "component_loans",
         F.coalesce(F.col("component_customers"), F.lit(0)).cast("bigint").alias("component_customers"),
     )
