@@ -1,9 +1,9 @@
 """Quality scores by nearest-neighbour votes in a latent-semantic space.
 
-A document's terms describe how its words are written, not which they are: the pattern of letters,
-digits and marks of a word, and words that repeat the one before.  Term
-weights of a bounded labelled sample are reduced to a few latent dimensions; every document is
-compared with all labelled vectors, and its nearest ones vote with their similarity.
+A document has two kinds of terms: its words, and how they are written (the pattern of letters, digits
+and marks of a word, and words that repeat the one before).  Term weights of a bounded labelled sample
+are reduced to a few latent dimensions for each kind; every document is compared with all labelled
+vectors, and its nearest ones vote with their similarity.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ TRAINING_ROWS = 2_000  # of each class
 TERMS = 4_096
 LATENT = 48
 NEIGHBOURS = 25
+# Share of a cosine that words decide; the way they are written decides the rest.
+WORD_SHARE = 0.2
 GOOD_SCORE = 0.7
 
 _KIND = bytearray(range(256))
@@ -32,38 +34,65 @@ for _c in range(256):
 _KIND = bytes(_KIND)
 
 
-def term_counts(text: str | None) -> Counter:
-    """Counts of word patterns such as ``Aa``, ``a,`` or ``=`` (a repeated word)."""
+def term_counts(text: str | None) -> tuple[Counter, Counter]:
+    """Counts of word patterns such as ``Aa``, ``a,`` or ``=`` (a repeated word), and of lower-cased words."""
     data = (text or "").encode("utf-8", "replace")
     kinds = np.frombuffer(data.translate(_KIND), np.uint8)
     letters = (kinds == 97) | (kinds == 65) | (kinds == 48)
     keep = np.ones(len(kinds), bool)
     keep[1:] = ~letters[1:] | (kinds[1:] != kinds[:-1])
     patterns, words = kinds[keep].tobytes().split(), data.split()
-    return Counter([b"=" if word == before else pattern for word, before, pattern in zip(words, [b"", *words], patterns)])
+    written = Counter([b"=" if word == before else pattern for word, before, pattern in zip(words, [b"", *words], patterns)])
+    return written, Counter(data.lower().split())
+
+
+class LatentSpace:
+    """The terms of one kind and their projection to latent dimensions."""
+
+    def __init__(self, counts: list[Counter]):
+        frequency = Counter(term for c in counts for term in c)
+        common = sorted(frequency.items(), key=lambda x: (-x[1], x[0]))[:TERMS]
+        self.terms = {term: i for i, (term, _) in enumerate(common)}
+        matrix = np.zeros((len(counts), len(self.terms)), np.float32)
+        for row, c in enumerate(counts):
+            for term, n in c.items():
+                if term in self.terms:
+                    matrix[row, self.terms[term]] = np.log1p(n)
+        weight = np.log((1 + len(counts)) / (1 + (matrix > 0).sum(axis=0))) + 0.1
+        matrix *= weight
+        matrix /= np.maximum(1e-9, np.linalg.norm(matrix, axis=1, keepdims=True))
+        _, directions = np.linalg.eigh(matrix.T @ matrix) if self.terms else (None, np.zeros((0, 0)))
+        self.projection = (directions[:, ::-1][:, :LATENT] * weight[:, None]).astype(np.float32)
+
+    def vectors(self, counts: list[Counter]) -> np.ndarray:
+        """Unit vectors; zero for texts without a known term."""
+        out = np.zeros((len(counts), self.projection.shape[1]), np.float32)
+        for row, c in enumerate(counts):
+            found = [(self.terms[t], n) for t, n in c.items() if t in self.terms]
+            if found:
+                at, n = np.array(found).T
+                out[row] = np.log1p(n) @ self.projection[at]
+        return out / np.maximum(1e-9, np.linalg.norm(out, axis=1, keepdims=True))
 
 
 class QualityModel:
-    """The terms, their projection to latent dimensions and the labelled vectors."""
+    """Both latent spaces and the labelled vectors.  ``weights`` make up for classes sampled unequally."""
 
-    def __init__(self, terms: dict, projection: np.ndarray, vectors: np.ndarray, labels: np.ndarray, weights: np.ndarray):
-        self.terms, self.projection, self.vectors, self.labels, self.weights = terms, projection, vectors, labels, weights
+    def __init__(self, counts: list[tuple[Counter, Counter]], labels: np.ndarray, weights: np.ndarray):
+        self.written, self.words = (LatentSpace([c[kind] for c in counts]) for kind in (0, 1))
+        self.labels, self.weights = labels, weights
+        self.vectors = self.latent(counts)
 
-    def latent(self, texts: list[str | None]) -> np.ndarray:
-        out = np.zeros((len(texts), self.projection.shape[1]), np.float32)
-        for row, text in enumerate(texts):
-            found = [(self.terms[t], n) for t, n in term_counts(text).items() if t in self.terms]
-            if found:
-                at, n = np.array(found).T
-                out[row] = np.log1p(n) @ self.projection[at]
-        return out / np.maximum(1e-9, np.linalg.norm(out, axis=1, keepdims=True))
+    def latent(self, counts: list[tuple[Counter, Counter]]) -> np.ndarray:
+        written, words = self.written.vectors([c[0] for c in counts]), self.words.vectors([c[1] for c in counts])
+        return np.hstack([written * np.sqrt(1 - WORD_SHARE), words * np.sqrt(WORD_SHARE)]).astype(np.float32)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The share of the neighbours' similarity that speaks for quality, in blocks of documents."""
         prior = float((self.weights * self.labels).sum() / max(1e-9, self.weights.sum())) if len(self.labels) else 0.5
         out = np.full(len(texts), prior)
         for at in range(0, len(texts) if len(self.labels) else 0, 512):
-            cosines = self.latent(texts[at:at + 512]) @ self.vectors.T
+            cosines = self.latent([term_counts(t) for t in texts[at:at + 512]]) @ self.vectors.T
             k = min(NEIGHBOURS, cosines.shape[1])
             nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.maximum(0, np.take_along_axis(cosines, nearest, 1)) ** 4 * self.weights[nearest]
@@ -75,26 +104,11 @@ class QualityModel:
 
 def fit_quality(texts: list[str], labels: np.ndarray, share: float | None = None) -> QualityModel:
     """Latent vectors of labelled texts.  ``share`` is the true share of label 1, where the sample's differs."""
-    counts = [term_counts(t) for t in texts]
-    frequency = Counter(term for c in counts for term in c)
-    terms = {term: i for i, (term, _) in enumerate(sorted(frequency.items(), key=lambda x: (-x[1], repr(x[0])))[:TERMS])}
-    matrix = np.zeros((len(texts), len(terms)), np.float32)
-    for row, c in enumerate(counts):
-        for term, n in c.items():
-            if term in terms:
-                matrix[row, terms[term]] = np.log1p(n)
     labels = np.asarray(labels, np.float64)
-    weight = np.log((1 + len(texts)) / (1 + (matrix > 0).sum(axis=0))) + 0.1 if len(texts) else np.zeros(0)
-    matrix *= weight
-    matrix /= np.maximum(1e-9, np.linalg.norm(matrix, axis=1, keepdims=True))
-    values, directions = np.linalg.eigh(matrix.T @ matrix) if len(terms) else (np.zeros(0), np.zeros((0, 0)))
-    projection = (directions[:, ::-1][:, :LATENT] * np.asarray(weight)[:, None]).astype(np.float32)
     mean = labels.mean() if len(labels) else 0.5
     share = mean if share is None else share
     balance = np.where(labels == 1, share / max(mean, 1e-9), (1 - share) / max(1 - mean, 1e-9))
-    model = QualityModel(terms, projection, np.zeros((0, projection.shape[1]), np.float32), labels, balance)
-    model.vectors = model.latent(texts)
-    return model
+    return QualityModel([term_counts(t) for t in texts], labels, balance)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> QualityModel:
