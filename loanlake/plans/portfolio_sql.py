@@ -7,7 +7,7 @@ _DATE = "coalesce(try_strptime(trim({0}, {1}), '%Y-%m-%d'), try_strptime(trim({0
 # Payments of the refined collections sheet: typed, equal rows once.
 PAYMENTS_CTE = f"""sheet AS (
   SELECT DISTINCT trim(loan_id, {WS}) AS loan_id, trim(cust_no, {WS}) AS cust_no,
-    try_cast(replace(trim(amt_due, {WS}), ',', '') AS DOUBLE) AS amt_due,
+    try_cast(nullif(replace(trim(amt_due, {WS}), ',', ''), 'nan') AS DOUBLE) AS amt_due,
     try_cast(nullif(trim(paid_amount, {WS}), 'nan') AS DOUBLE) AS paid_amount,
     {_DATE.format('fecha_pago', WS)} AS fecha_pago, {_DATE.format('due_date', WS)} AS due_date,
     try_cast(trim(opened, {WS}) AS TIMESTAMP) AS opened, trim(branch_code, {WS}) AS branch_code,
@@ -94,3 +94,18 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY scope, region ORDER BY bala
 SELECT 'customer' AS holder_type, scope, region, count(*) AS holders, round(sum(balance), 2) AS balance,
   sum(balance) FILTER (place <= 10) / sum(balance) AS top10_share, sum(balance * balance) / sum(balance) ^ 2 AS herfindahl
 FROM ranked GROUP BY scope, region"""
+
+COLLECTIONS_WORKLIST_SQL = f"""WITH {RESOLVED_STATE_CTE}, {PAYMENTS_CTE},
+exposure AS (
+  SELECT customer_id, coalesce(sum(outstanding_balance), 0) AS customer_balance
+  FROM state WHERE loan_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id),
+open_ AS (
+  SELECT loan_id, count(*) AS sheet_rows, max(fecha_pago) AS last_payment,
+    CAST(round(sum(CAST(amt_due AS DECIMAL(30,6)) - CAST(coalesce(paid_amount, 0) AS DECIMAL(30,6))), 2) AS DOUBLE) AS amount_open,
+    first(upper(status) ORDER BY due_date DESC NULLS LAST, opened DESC NULLS LAST, upper(status) NULLS LAST) AS last_status
+  FROM sheet GROUP BY loan_id)
+SELECT s.loan_id, resolved_region, customer_id, outstanding_balance, days_past_due, customer_balance,
+  row_number() OVER (PARTITION BY resolved_region ORDER BY outstanding_balance DESC NULLS LAST, s.loan_id) AS priority,
+  coalesce(sheet_rows, 0) AS sheet_rows, amount_open, last_payment, last_status
+FROM state s LEFT JOIN exposure USING (customer_id) LEFT JOIN open_ o ON o.loan_id = s.loan_id
+WHERE s.loan_id IS NOT NULL AND days_past_due > 30"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from loanlake.plans import gold, gold_sql, history, history_sql, landing, landing_sql, portfolio, portfolio_sql
-from loanlake.plans import report, report_sql, silver, silver_sql
+from loanlake.plans import report, report_sql, reported, reported_sql, silver, silver_sql
 from tests.oracle import compare, duckdb_rows
 
 CASES = {
@@ -52,6 +52,10 @@ CASES = {
         lambda spark, folder: portfolio.exposure_concentration(spark, folder).where("holder_type = 'customer'"),
         portfolio_sql.CUSTOMER_CONCENTRATION_SQL,
     ),
+    "collections_worklist": (portfolio.collections_worklist, portfolio_sql.COLLECTIONS_WORKLIST_SQL),
+    "loan_state_history": (reported.loan_state_history, reported_sql.LOAN_STATE_HISTORY_SQL),
+    "cohort_restatements": (reported.cohort_restatements, reported_sql.COHORT_RESTATEMENTS_SQL),
+    "feed_drift_by_month": (reported.feed_drift_by_month, reported_sql.FEED_DRIFT_SQL),
     "landing_header_drift": (landing.landing_header_drift, landing_sql.LANDING_HEADER_DRIFT_SQL),
     "landing_line_defects": (landing.landing_line_defects, landing_sql.LANDING_LINE_DEFECTS_SQL),
 }
