@@ -47,44 +47,65 @@ def term_counts(text: str | None) -> tuple[Counter, Counter]:
 
 
 class LatentSpace:
-    """The terms of one kind and their projection to latent dimensions."""
+    """The commonest terms of one kind and their projection to latent dimensions."""
 
-    def __init__(self, counts: list[Counter]):
-        frequency = Counter(term for c in counts for term in c)
+    def __init__(self, frequency: Counter):
         common = sorted(frequency.items(), key=lambda x: (-x[1], x[0]))[:TERMS]
         self.terms = {term: i for i, (term, _) in enumerate(common)}
-        matrix = np.zeros((len(counts), len(self.terms)), np.float32)
-        for row, c in enumerate(counts):
-            for term, n in c.items():
-                if term in self.terms:
-                    matrix[row, self.terms[term]] = np.log1p(n)
-        weight = np.log((1 + len(counts)) / (1 + (matrix > 0).sum(axis=0))) + 0.1
-        matrix *= weight
+        self.frequency = np.array([n for _, n in common], np.float64)
+
+    def encode(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms and the logarithms of their counts."""
+        found = [(self.terms[t], n) for t, n in counts.items() if t in self.terms]
+        at, n = np.array(found, np.int32).reshape(-1, 2).T
+        return at, np.log1p(n).astype(np.float32)
+
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], rounds: int = 20) -> None:
+        """The leading right singular vectors of the weighted term matrix, by subspace iteration."""
+        weight = (np.log((1 + len(rows)) / (1 + self.frequency)) + 0.1).astype(np.float32)
+        matrix = np.zeros((len(rows), len(self.terms)), np.float32)
+        for row, (at, n) in zip(matrix, rows):
+            row[at] = n * weight[at]
         matrix /= np.maximum(1e-9, np.linalg.norm(matrix, axis=1, keepdims=True))
-        _, directions = np.linalg.eigh(matrix.T @ matrix) if self.terms else (None, np.zeros((0, 0)))
-        self.projection = (directions[:, ::-1][:, :LATENT] * weight[:, None]).astype(np.float32)
-
-    def vectors(self, counts: list[Counter]) -> np.ndarray:
+        basis = np.random.default_rng(3).normal(size=(len(self.terms), min(len(self.terms), LATENT + 16))).astype(np.float32)
+        for _ in range(rounds if basis.size else 0):
+            basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+        if basis.size:
+            basis = basis @ np.linalg.svd(matrix @ basis, full_matrices=False)[2].T
+        self.projection = basis[:, :LATENT] * weight[:, None]
+
+    def vectors(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Unit vectors; zero for texts without a known term."""
-        out = np.zeros((len(counts), self.projection.shape[1]), np.float32)
-        for row, c in enumerate(counts):
-            found = [(self.terms[t], n) for t, n in c.items() if t in self.terms]
-            if found:
-                at, n = np.array(found).T
-                out[row] = np.log1p(n) @ self.projection[at]
+        out = np.zeros((len(rows), self.projection.shape[1]), np.float32)
+        for row, (at, n) in zip(out, rows):
+            row[:] = n @ self.projection[at]
         return out / np.maximum(1e-9, np.linalg.norm(out, axis=1, keepdims=True))
 
 
 class QualityModel:
     """Both latent spaces and the labelled vectors.  ``weights`` make up for classes sampled unequally."""
 
-    def __init__(self, counts: list[tuple[Counter, Counter]], labels: np.ndarray, weights: np.ndarray):
-        self.written, self.words = (LatentSpace([c[kind] for c in counts]) for kind in (0, 1))
+    def __init__(self, texts: list[str], labels: np.ndarray, weights: np.ndarray):
+        frequencies = Counter(), Counter()
+        for text in texts:
+            for frequency, counts in zip(frequencies, term_counts(text)):
+                frequency.update(counts.keys())
+        self.spaces = [LatentSpace(f) for f in frequencies]
         self.labels, self.weights = labels, weights
-        self.vectors = self.latent(counts)
-
-    def latent(self, counts: list[tuple[Counter, Counter]]) -> np.ndarray:
-        written, words = self.written.vectors([c[0] for c in counts]), self.words.vectors([c[1] for c in counts])
+        rows = self.encode(texts)
+        for space, encoded in zip(self.spaces, rows):
+            space.fit(encoded)
+        self.vectors = self.latent(rows)
+
+    def encode(self, texts: list[str | None]) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        rows = [[], []]
+        for text in texts:
+            for encoded, space, counts in zip(rows, self.spaces, term_counts(text)):
+                encoded.append(space.encode(counts))
+        return rows
+
+    def latent(self, rows: list[list[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
+        written, words = (space.vectors(encoded) for space, encoded in zip(self.spaces, rows))
         return np.hstack([written * np.sqrt(1 - WORD_SHARE), words * np.sqrt(WORD_SHARE)]).astype(np.float32)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -92,7 +113,7 @@ class QualityModel:
         prior = float((self.weights * self.labels).sum() / max(1e-9, self.weights.sum())) if len(self.labels) else 0.5
         out = np.full(len(texts), prior)
         for at in range(0, len(texts) if len(self.labels) else 0, 512):
-            cosines = self.latent([term_counts(t) for t in texts[at:at + 512]]) @ self.vectors.T
+            cosines = self.latent(self.encode(texts[at:at + 512])) @ self.vectors.T
             k = min(NEIGHBOURS, cosines.shape[1])
             nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.maximum(0, np.take_along_axis(cosines, nearest, 1)) ** 4 * self.weights[nearest]
@@ -108,7 +129,7 @@ def fit_quality(texts: list[str], labels: np.ndarray, share: float | None = None
     mean = labels.mean() if len(labels) else 0.5
     share = mean if share is None else share
     balance = np.where(labels == 1, share / max(mean, 1e-9), (1 - share) / max(1 - mean, 1e-9))
-    return QualityModel([term_counts(t) for t in texts], labels, balance)
+    return QualityModel(texts, labels, balance)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS) -> QualityModel:
