@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlake.operators import balances, spells
 from loanlake.operators.matching import nearest_event
+from loanlake.operators.slices import ranked, running_sums
 from loanlake.plans import portfolio
 from loanlake.session import checkpoint_root
 
@@ -72,3 +73,17 @@ def test_concentration_laws(spark, sf0001):
     assert book["component"].herfindahl >= book["customer"].herfindahl - 1e-12
     empty = spark.createDataFrame([], "holder_type string, holder string, region string, balance double")
     assert balances.concentration(empty).count() == 0
+
+
+def test_ranks_and_sums_carry_over_from_slice_to_slice(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["A", "A", "A", None]), rng.choice([-5.0, 0.0, 0.001, rng.uniform(-1e6, 1e6), float("inf")]), i) for i in range(300)]
+    table = spark.createDataFrame(rows, "region string, value double, id long")
+    summed = running_sums(table.withColumn("one", F.lit(1)), ["region"], "value", ["one"]).collect()
+    assert len(summed) == len(rows)
+    assert all(r.one_so_far == sum(g == r.region and v <= r.value for g, v, _ in rows) for r in summed)
+    rows += [("A", None, 1000), ("A", None, 999), (None, None, 998)]
+    places = ranked(spark.createDataFrame(rows, table.schema), "region", "value", "id", "place").collect()
+    order = lambda r: (r[1] is None, -(r[1] or 0), r[2])
+    expected = {r[2]: i + 1 for g in ("A", None) for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=order))}
+    assert {r.id: r.place for r in places} == expected
