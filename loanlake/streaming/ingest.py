@@ -19,7 +19,12 @@ from loanlake.sources.landing import read_landing_files, stamp_landing
 from loanlake.sources.sinks import store_batch
 
 
-def landing_files(spark: SparkSession, landing_folder: str, max_files_per_trigger: int = 16) -> DataFrame:
+# A micro-batch costs some seconds however little it reads, and landing files are small.  The driver
+# handles only their names.
+FILES_PER_BATCH = 10_000
+
+
+def landing_files(spark: SparkSession, landing_folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame with the ``path`` of each new landing file, oldest first; no content is read.
 
     ``taken_at`` is the time of the micro-batch, which stays the same when a stopped batch runs again.
@@ -62,7 +67,7 @@ def run_landing_to_bronze(
     columns: Sequence[str] | None,
     source_system: str,
     ingest_type: str,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     line_breaks_in_fields: bool = False,
 ) -> None:
     """Process every landing file not yet in the checkpoint, then stop (available-now trigger)."""

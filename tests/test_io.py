@@ -197,3 +197,23 @@ def test_silver_stream_keeps_late_loads(spark, scratch):
 def test_refinement_stores_row_counts(spark, scratch):
     refine_to_table(spark, spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'a'), (2, 'b') AS t(id, name)"), f"{scratch}/silver")
     assert tuple(spark.read.parquet(f"{scratch}/silver_row_counts").first()) == (3, 2)
+
+
+def test_positions_are_found_per_file_not_per_line(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    names = [f"c{i}" for i in range(12)]
+    with open(f"{scratch}/landing/one.csv", "w") as f:
+        f.write(",".join(reversed(names)) + "\n" + ",".join(str(i) for i in range(12)) + "\n")
+    rows = read_landing(spark, f"{scratch}/landing", names)
+    assert [rows.first()[name] for name in names] == [str(11 - i) for i in range(12)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("array_position") < len(names)
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    for i in range(20):
+        with open(f"{scratch}/landing/{i}.csv", "w") as f:
+            f.write(f"a\n{i}\n")
+    ingest.run_landing_to_bronze(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/checkpoint", None, "s", "FACT")
+    rows = spark.read.parquet(f"{scratch}/bronze")
+    assert rows.count() == 20 and rows.select("ingest_batch").distinct().count() == 1
