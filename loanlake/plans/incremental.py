@@ -37,7 +37,8 @@ def refine_new_dates(spark: SparkSession, bronze: DataFrame, silver_path: str, s
     if not dates:
         return 0
     rows = silver_events_of(bronze.where(F.col("ingest_date").isin(dates)))
-    write_partitioned(rows, silver_path, "ingest_date")
+    # Few files per date: otherwise each task would write one for every date.
+    write_partitioned(rows.hint("rebalance", "ingest_date"), silver_path, "ingest_date")
     record = spark.createDataFrame([(d,) for d in dates], "ingest_date date")
     record.write.mode("append").parquet(f"{state_path}")
     return len(dates)
