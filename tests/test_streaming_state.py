@@ -62,3 +62,15 @@ def test_current_state_takes_events_in_any_order(spark, events, scratch):
     expected = latest_per_key(events, ["loan_id"], order).select(*columns)
     got = writer.read(spark, columns)
     assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
+
+
+def test_silver_batches_leave_one_file_per_date(spark, events, scratch):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        marts.SilverWriter(scratch)(events, 0)
+    finally:
+        spark.conf.set(key, before)
+    files = [name for _, _, names in os.walk(f"{scratch}/silver") for name in names if name.endswith(".parquet")]
+    assert len(files) == events.select("ingest_date").distinct().count()
