@@ -16,6 +16,9 @@ from loanlake.session import prepare, work_dir
 from loanlake.sources.files import remove_own_folder
 from loanlake.sources.sinks import write_snapshot
 
+# Up to this many ids are sent to every task, which spares a shuffle of whole events.
+BROADCAST_IDS = 1_000_000
+
 
 @dataclass
 class Layers:
@@ -85,22 +88,25 @@ def erase_expired_customers(spark: SparkSession, layers: Layers, cutoff: dt.date
     write_snapshot(spark.read.parquet(f"{work}/sheet"), layers.sheet)
 
     orphans = events.where(F.col("customer_id").isNull())
+    few = max(expired.count(), loans.count()) <= BROADCAST_IDS
+    if few:
+        expired, loans = F.broadcast(expired), F.broadcast(loans)
     lost = events.join(expired, "customer_id", "left_semi").select("ingest_date").unionAll(
         orphans.join(loans, "loan_id", "left_semi").select("ingest_date")
     )
-    dates = [r.ingest_date for r in lost.distinct().collect()]
-    touched = F.col("ingest_date").isin([d for d in dates if d is not None])
-    touched = F.coalesce(touched, F.lit(None in dates))
+    dates = {r["ingest_date"]: r["count"] for r in lost.groupBy("ingest_date").count().collect()}
+    held = {r["ingest_date"]: r["count"] for r in events.groupBy("ingest_date").count().collect()}
+    left = [date for date, rows in dates.items() if rows < held[date]]
+    touched = F.col("ingest_date").isin([d for d in left if d is not None])
+    touched = F.coalesce(touched, F.lit(None in left))
     owned = events.where(touched & F.col("customer_id").isNotNull()).join(expired, "customer_id", "left_anti")
     remaining = owned.select(*events.columns).unionByName(orphans.where(touched).join(loans, "loan_id", "left_anti").select(*events.columns))
-    remaining.write.parquet(f"{work}/events")
-    remaining = spark.read.parquet(f"{work}/events")
-    left = {r.ingest_date for r in remaining.select("ingest_date").distinct().collect()}
     if left:
-        replace_through_copy(spark, remaining.repartition("ingest_date"), layers.bronze, list(left))
-    for date in set(dates) - left:
+        # With broadcast lists the rows stay in the order of their files, one date after the other.
+        replace_through_copy(spark, remaining if few else remaining.hint("rebalance", "ingest_date"), layers.bronze, left)
+    for date in set(dates) - set(left):
         folder = f"{layers.bronze}/ingest_date={date or '__HIVE_DEFAULT_PARTITION__'}"
-        write_snapshot(remaining.limit(0).drop("ingest_date"), folder)
+        write_snapshot(spark.createDataFrame([], events.drop("ingest_date").schema), folder)
     spark.catalog.refreshByPath(layers.bronze)
     build_silver_and_marts(spark, layers)
 
