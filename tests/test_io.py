@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanlake.plans import bronze
 from loanlake.plans.export import exported_file_rows
 from loanlake.plans.silver import refine_to_table
+from loanlake.session import prepare
 from loanlake.sources.landing import read_landing
 from loanlake.sources.parquet_tree import read_parquet_tree
 from loanlake.sources.sinks import export_chunked_csv, read_exported_csv
@@ -217,3 +218,20 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     ingest.run_landing_to_bronze(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/checkpoint", None, "s", "FACT")
     rows = spark.read.parquet(f"{scratch}/bronze")
     assert rows.count() == 20 and rows.select("ingest_batch").distinct().count() == 1
+
+
+def test_many_files_are_listed_in_few_tasks(spark, scratch):
+    prepare(spark)
+    for n in range(150):
+        with open(f"{scratch}/{n}.csv", "w") as out:
+            out.write(f"id\n{n}\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "many single files")
+    try:
+        read = spark.read.text([f"{scratch}/{n}.csv" for n in range(150)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 100
+    assert read.where("value != 'id'").count() == 150
