@@ -10,6 +10,7 @@ from loanlake.plans import bronze
 from loanlake.plans.export import exported_file_rows
 from loanlake.plans.silver import refine_to_table
 from loanlake.session import prepare
+from loanlake.sources.files import has_in_subfolders
 from loanlake.sources.landing import read_landing
 from loanlake.sources.parquet_tree import read_parquet_tree
 from loanlake.sources.sinks import export_chunked_csv, read_exported_csv
@@ -235,3 +236,11 @@ def test_many_files_are_listed_in_few_tasks(spark, scratch):
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 100
     assert read.where("value != 'id'").count() == 150
+
+
+def test_subfolders_are_searched_at_once(spark, scratch):
+    for folder in ("day=1/batch=0", "day=2", "other/late=1"):
+        os.makedirs(f"{scratch}/{folder}")
+    assert has_in_subfolders(spark, scratch, "day=*", "batch=*")
+    assert not has_in_subfolders(spark, scratch, "day=*", "late=*")
+    assert not has_in_subfolders(spark, scratch, "month=*", "*")
