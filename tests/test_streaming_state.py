@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.operators.latest import latest_per_key
+from loanlake.session import prepare
 from loanlake.streaming import marts
 from loanlake.streaming.runs import MergedRuns
 
@@ -32,6 +33,13 @@ def test_runs_stay_few_and_count_each_batch_once(spark, scratch):
     assert sum(name.startswith("run_level=") for name in os.listdir(f"{scratch}/runs")) <= 5
 
 
+def test_few_kept_rows_are_written_to_one_file(spark, scratch):
+    rows = prepare(spark).createDataFrame([(f"k{i}", i) for i in range(100)], "key string, n long")
+    marts.persisted_batch(lambda runs, kept, batch_id: runs.add(kept, batch_id))(MergedRuns(f"{scratch}/runs", total), total(rows), 0)
+    files = [name for _, _, names in os.walk(f"{scratch}/runs") for name in names if name.endswith(".parquet")]
+    assert len(files) == 1
+
+
 @pytest.fixture(scope="module")
 def events(spark, sf0001):
     return spark.read.parquet(f"{sf0001}/loan_events.parquet").dropDuplicates().persist()
