@@ -17,6 +17,8 @@ ALERT = "loan_id string, alerted_at timestamp_ntz, days_past_due long"
 
 def _first_deliveries(rows: pd.DataFrame) -> pd.DataFrame:
     """Per loan its earliest delivery, and the most days past due in that."""
+    if len(rows) < 2:  # most loans come with one row, and sorting that costs a millisecond each
+        return rows
     ordered = rows.sort_values(["loan_id", "alerted_at", "days_past_due"], ascending=[True, True, False])
     return ordered.drop_duplicates("loan_id")
 
@@ -45,7 +47,7 @@ def default_alerts(events: DataFrame) -> DataFrame:
         found = [_first_deliveries(rows) for rows in batches if len(rows)]
         if found:
             state.update((True,))
-            yield _first_deliveries(pd.concat(found))
+            yield found[0] if len(found) == 1 else _first_deliveries(pd.concat(found))
 
     return late.mapInPandas(reduce_batches, ALERT).groupBy("loan_id").applyInPandasWithState(
         alert, ALERT, "alerted boolean", "append", GroupStateTimeout.NoTimeout

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from loanlake.plans.silver import refine_drifting_bronze
 from loanlake.schema import EVENT_SCHEMA_DDL
 from loanlake.sources.parquet_tree import optional_scan
 from loanlake.streaming import ingest
-from loanlake.streaming.alerts import run_default_alerts
+from loanlake.streaming.alerts import _first_deliveries, run_default_alerts
 from loanlake.streaming.marts import event_stream
 
 
@@ -161,3 +162,10 @@ def test_statement_months_become_rows(spark):
     assert sorted(map(tuple, months_to_rows(wide, measures, ["loan"]).collect())) == [("A", "2024-01", 1.5, None), ("A", "2024-02", None, 7)]
     with pytest.raises(ValueError):
         months_to_rows(wide.select("loan", "Branch"), measures, ["loan"])
+
+
+def test_a_loans_only_row_is_its_first_delivery():
+    row = pd.DataFrame({"loan_id": ["L1"], "alerted_at": [dt.datetime(2025, 1, 1)], "days_past_due": [40]})
+    assert _first_deliveries(row) is row
+    more = pd.concat([row.assign(days_past_due=35), row, row.assign(alerted_at=dt.datetime(2025, 1, 2), days_past_due=90)])
+    assert _first_deliveries(more).values.tolist() == row.values.tolist()
