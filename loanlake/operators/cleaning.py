@@ -28,7 +28,7 @@ from loanlake.functions.parse import (
     parse_double,
     parse_timestamp,
 )
-from loanlake.functions.text import clean_text, is_missing
+from loanlake.functions.text import clean_column, is_missing
 from loanlake.schema import TEMPORAL_NAME_WORDS
 
 NUMERIC_THRESHOLD = 0.9
@@ -223,7 +223,7 @@ def typed_column(name: str, chosen: str, dtype: str) -> Column | None:
         }
         return converters[chosen](col).alias(name)
     if chosen == "string":
-        return clean_text(col).alias(name)
+        return clean_column(name).alias(name)
     return col
 
 
@@ -242,7 +242,7 @@ def drop_empty_rows(df: DataFrame, business: Sequence[str] | None = None, trimme
 def trim_strings(df: DataFrame) -> DataFrame:
     """Strip outer Unicode white space from every text column; exact ``nan`` becomes null."""
     return df.select(*[
-        clean_text(F.col(name)).alias(name) if dtype == "string" else F.col(name)
+        clean_column(name).alias(name) if dtype == "string" else F.col(name)
         for name, dtype in df.dtypes
     ])
 

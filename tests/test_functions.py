@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.functions.parse import parse_bigint, parse_double, parse_timestamp
-from loanlake.functions.text import UNICODE_WHITESPACE, clean_text, null_na_tokens, strip_text
+from loanlake.functions.text import UNICODE_WHITESPACE, clean_column, clean_text, null_na_tokens, strip_text
 from loanlake.operators.cleaning import ColumnCollisionError, column_name_map, normalize_name
 from loanlake.schema import NA_TOKENS
 
@@ -75,3 +75,10 @@ def test_normalize_names_and_collisions():
     with pytest.raises(ColumnCollisionError) as err:
         column_name_map(["A b", "a/b"])
     assert "A b" in str(err.value) and "a/b" in str(err.value)
+
+
+def test_a_stored_column_is_cleaned_like_any_text(spark):
+    edges = ["", " ", "!", "~", "\x7f", "\x7fa", "a\x7f", "a", "é", "日本", "a b", "nan", "NaN", *UNICODE_WHITESPACE]
+    df = one_col(spark, [None, *edges, *[f"{e}x" for e in edges], *[f"x{e}" for e in edges], *[f"{e}nan" for e in edges], *[f"nan{e}" for e in edges]])
+    rows = df.select("s", clean_column("s").alias("got"), clean_text(F.col("s")).alias("expected")).collect()
+    assert [r.s for r in rows if r.got != r.expected] == []
