@@ -82,3 +82,26 @@ def test_silver_batches_leave_one_file_per_date(spark, events, scratch):
         spark.conf.set(key, before)
     files = [name for _, _, names in os.walk(f"{scratch}/silver") for name in names if name.endswith(".parquet")]
     assert len(files) == events.select("ingest_date").distinct().count()
+
+
+def test_a_large_date_is_cut_into_slices_that_keep_equal_rows_together(spark):
+    rows = spark.range(4_000).selectExpr("id % 2000 AS event_id", "IF(id % 2000 < 1900, DATE '2024-01-01', DATE '2024-01-02') AS ingest_date")
+    counts = {r["ingest_date"]: r["count"] for r in rows.groupBy("ingest_date").count().collect()}
+    dealt = marts._by_date(rows, rows.columns, counts, most=1_000)
+    places = dealt.withColumn("place", F.spark_partition_id()).groupBy("event_id").agg(F.countDistinct("place", "__slice").alias("n"))
+    assert places.where("n > 1").isEmpty()
+    assert {str(r.ingest_date): r.n for r in dealt.groupBy("ingest_date").agg(F.countDistinct("__slice").alias("n")).collect()} == {
+        "2024-01-01": 4, "2024-01-02": 1,
+    }
+
+
+def test_a_silver_batch_is_shuffled_once_and_skips_stored_rows(spark, scratch):
+    writer = marts.SilverWriter(scratch)
+    rows = spark.createDataFrame([(1, None), (1, None), (2, float("nan")), (3, -0.0)], "event_id long, amount double")
+    dated = rows.withColumn("ingest_date", F.lit("2024-01-01").cast("date"))
+    writer(dated, 0)
+    for _ in range(2):  # a batch that runs again replaces its own rows
+        writer(dated.unionByName(dated.withColumn("event_id", F.col("event_id") + 2)), 1)
+    assert sorted((r.event_id, str(r.amount)) for r in writer.read(spark, ["event_id", "amount"]).collect()) == [
+        (1, "None"), (2, "nan"), (3, "0.0"), (3, "None"), (4, "nan"), (5, "0.0"),
+    ]
